@@ -148,16 +148,20 @@ def clean_drivers(raw: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
+def _renamed_results() -> list[Column]:
+    return [
+        F.col("result_id"), F.col("race_id"), F.col("driver_id"), F.col("constructor_id"),
+        F.col("car_number").alias("number"), F.col("grid"), F.col("finish_position").alias("position"),
+        F.col("position_text"), F.col("position_order"), F.col("points"), F.col("laps"),
+        F.col("race_time").alias("time"), F.col("milliseconds"), F.col("fastest_lap"),
+        F.col("fastest_lap_rank").alias("rank"), F.col("fastest_lap_time"), F.col("fastest_lap_speed"),
+    ]
+
+
 def clean_results(raw: DataFrame, file_date: str, as_of: Column) -> DataFrame:
     """One row per race and driver (the highest ``result_id``), renamed and stamped."""
     best = keep_greatest(raw, ["race_id", "driver_id"], ["result_id"])
-    return best.select(
-        "result_id", "race_id", "driver_id", "constructor_id", F.col("car_number").alias("number"), "grid",
-        F.col("finish_position").alias("position"), "position_text", "position_order", "points", "laps",
-        F.col("race_time").alias("time"), "milliseconds", "fastest_lap", F.col("fastest_lap_rank").alias("rank"),
-        "fastest_lap_time", "fastest_lap_speed", F.lit(file_date).alias("file_date"),
-        as_of.alias("ingestion_timestamp"),
-    )
+    return best.select(*_renamed_results(), F.lit(file_date).alias("file_date"), as_of.alias("ingestion_timestamp"))
 
 
 def clean_pit_stops(raw: DataFrame, as_of: Column) -> DataFrame:
@@ -453,3 +457,34 @@ def load_all(spark: SparkSession, raw_root: str, wh: Warehouse, drops=DROPS, ful
 
 def has_tables(spark: SparkSession, wh: Warehouse) -> bool:
     return table_exists(spark, wh.clean("results"))
+
+
+# ------------------------------------------------- queries over the tables
+
+
+def seasons_touched_by_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Seasons each dated results drop touches, through its own races snapshot."""
+    results = spark.read.parquet(f"{sf_dir}/results.parquet")
+    races = spark.read.parquet(f"{sf_dir}/races.parquet")
+    return seasons_touched(results, races)
+
+
+def results_versions(results: DataFrame) -> DataFrame:
+    """Type 2 history of clean results across drops, keyed by result and race.
+
+    Each drop contributes the rows its load would merge (one per race and
+    driver, the highest ``result_id``), renamed as in the clean table.  A
+    version opens at its drop date; an unchanged resend opens nothing and a
+    key missing from a drop stays open.
+    """
+    from lakeshift.operators.history import apply_changes
+
+    best = keep_greatest(results, ["file_date", "race_id", "driver_id"], ["result_id"])
+    renamed = best.select("file_date", *_renamed_results())
+    tracked = [c for c in renamed.columns if c not in ("result_id", "race_id", "file_date")]
+    return apply_changes(renamed, ["result_id", "race_id"], ["file_date"], tracked, F.to_date("file_date"))
+
+
+def results_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Type 2 history of clean race results across the dated drops."""
+    return results_versions(spark.read.parquet(f"{sf_dir}/results.parquet"))
