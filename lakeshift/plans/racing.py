@@ -47,7 +47,7 @@ from lakeshift.operators.merge import (
     upsert_columns,
 )
 from lakeshift.sources.files import DATED_LAYOUT, dated_path, read_csv, read_json
-from lakeshift.sources.tables import table_exists, write_table
+from lakeshift.sources.tables import replace_partitions, table_exists, write_table
 
 #: The dated drops of the racing feeds, in load order.
 DROPS = ("2021-03-21", "2021-03-28", "2021-04-18")
@@ -353,6 +353,30 @@ def _merge_fact(spark, wh: Warehouse, table: str, rows: DataFrame, keys: list[st
     report.null_key_rows[table] = int(obs.get.get("n", 0) or 0)
 
 
+_DIMENSIONS = {
+    "circuits": (CIRCUITS_SCHEMA, clean_circuits, "csv"),
+    "races": (RACES_SCHEMA, clean_races, "csv"),
+    "constructors": (CONSTRUCTORS_SCHEMA, clean_constructors, "json"),
+    "drivers": (DRIVERS_SCHEMA, clean_drivers, "json"),
+}
+
+
+def ingest_dimension(spark: SparkSession, raw_root: str, wh: Warehouse, table: str,
+                     file_date: str = DEFAULT_DROP, as_of: Column | None = None,
+                     layout: str = DATED_LAYOUT) -> DataFrame:
+    """Replace one clean dimension table with a drop's snapshot; returns the table."""
+    schema, cleaner, fmt = _DIMENSIONS[table]
+    path = dated_path(raw_root, file_date, FEEDS[table], layout)
+    raw = read_csv(spark, path, schema) if fmt == "csv" else read_json(spark, path, schema)
+    write_table(cleaner(raw, as_of if as_of is not None else _now()), wh.clean(table))
+    return wh.read_clean(spark, table)
+
+
+def circuits_sample(circuits: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` circuits with the lowest id (a small fixed sample for demonstrations)."""
+    return circuits.orderBy("circuit_id").limit(n).drop("ingestion_timestamp")
+
+
 def load_clean(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str, as_of: Column,
                full_refresh: bool = False, layout: str = DATED_LAYOUT, report: LoadReport | None = None,
                qualifying_multiline: bool = False) -> LoadReport:
@@ -362,11 +386,8 @@ def load_clean(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str
     def path(feed: str) -> str:
         return dated_path(raw_root, file_date, FEEDS[feed], layout)
 
-    write_table(clean_circuits(read_csv(spark, path("circuits"), CIRCUITS_SCHEMA), as_of), wh.clean("circuits"))
-    write_table(clean_races(read_csv(spark, path("races"), RACES_SCHEMA), as_of), wh.clean("races"))
-    write_table(clean_constructors(read_json(spark, path("constructors"), CONSTRUCTORS_SCHEMA), as_of),
-                wh.clean("constructors"))
-    write_table(clean_drivers(read_json(spark, path("drivers"), DRIVERS_SCHEMA), as_of), wh.clean("drivers"))
+    for table in _DIMENSIONS:
+        ingest_dimension(spark, raw_root, wh, table, file_date, as_of, layout)
 
     results = clean_results(drop_null_keys(read_json(spark, path("results"), RESULTS_SCHEMA),
                                            ["result_id", "race_id", "driver_id"]), file_date, as_of)
@@ -421,6 +442,9 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
                    driver_standings_rows, full=full_refresh)
     refresh_groups(spark, wh.presentation("constructor_standings"), all_results, touched, "race_year",
                    constructor_standings_rows, full=full_refresh)
+    # Keep the driver standings as they stand after this drop, one partition per drop.
+    by_drop = read_merged(spark, wh.presentation("driver_standings")).select(F.lit(file_date).alias("file_date"), "*")
+    replace_partitions(by_drop, wh.presentation("driver_standings_by_drop"), ["file_date"])
     report.layers += ("presentation",)
     return report
 
@@ -455,6 +479,13 @@ def load_all(spark: SparkSession, raw_root: str, wh: Warehouse, drops=DROPS, ful
     return reports
 
 
+def standings_by_drop(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Driver standings as they stood after each drop, tagged with the drop date."""
+    df = spark.read.parquet(wh.presentation("driver_standings_by_drop"))
+    return df.select(F.col("file_date").cast("string").alias("file_date"), "race_year", "driver_name",
+                     "driver_nationality", "total_points", "wins", "rank")
+
+
 def has_tables(spark: SparkSession, wh: Warehouse) -> bool:
     return table_exists(spark, wh.clean("results"))
 

@@ -30,6 +30,7 @@ from lakeshift.operators.history import (
     scd2_from_snapshot,
 )
 from lakeshift.operators.merge import change_feed, scd1_sync
+from lakeshift.plans import sqltext
 from lakeshift.session import run_dir
 from lakeshift.sources.tables import read_table, replace_partitions, replace_table, table_exists
 
@@ -112,7 +113,9 @@ def build_change_feed(spark: SparkSession, dim: DataFrame, keys: Sequence[str],
         before = snapshot(dim, dates[v - 1]) if v else empty
         feed = change_feed(before, snapshot(dim, d), keys, tracked, v, utc_midnight(d))
         replace_partitions(feed, table, ["commit_version"])
-    return spark.read.parquet(table).select(*keys, *tracked, "change_type", "commit_version", "commit_timestamp")
+    return spark.read.parquet(table).select(
+        *keys, *tracked, "change_type", F.col("commit_version").cast("bigint").alias("commit_version"), "commit_timestamp"
+    )
 
 
 def history_from_feed(spark: SparkSession, feed: DataFrame, keys: Sequence[str], table: str,
@@ -285,3 +288,96 @@ def circuit_lengths_km(spark: SparkSession, sf_dir: str, file_date: str = LATEST
     """Lap length in kilometres (32-bit float) of each circuit in one snapshot."""
     snap = snapshot(read_dimension(spark, sf_dir, "circuits"), file_date)
     return snap.select("circuit_id", miles_to_km("track_length_mi").alias("track_length_km")).distinct()
+
+
+# ------------------------------------------------------------- oracle SQL
+# DuckDB SQL over the source tables (registered as views under their names)
+# that states each result independently of the code above.
+
+CIRCUIT_COLUMNS = ["circuit_ref", "circuit_name", "locality", "country", "lat", "lng", "alt", "url", "track_length_mi"]
+CONSTRUCTOR_COLUMNS = ["constructor_ref", "team_name", "nationality", "url"]
+DRIVER_COLUMNS = ["driver_ref", "driver_code", "car_number", "name_parts", "dob", "nationality", "url"]
+RACE_COLUMNS = ["season", "round_no", "circuit_id", "race_name", "race_date", "start_time", "url"]
+
+
+def _scd1_sql(table: str, key: str, cols: list[str]) -> str:
+    c = ", ".join(cols)
+    return f"""
+WITH dates AS (SELECT DISTINCT file_date FROM {table}),
+cur AS (SELECT DISTINCT {key}, {c} FROM {table} WHERE file_date = (SELECT max(file_date) FROM dates)),
+chk AS (SELECT cur.{key}, d.file_date,
+          EXISTS (SELECT 1 FROM {table} x WHERE x.file_date = d.file_date AND x.{key} = cur.{key}
+                  AND {sqltext.same(cols, "x", "cur")}) AS ok
+        FROM cur CROSS JOIN dates d),
+brk AS (SELECT {key}, max(file_date) FILTER (WHERE NOT ok) AS b FROM chk GROUP BY {key})
+SELECT cur.*, (SELECT min(file_date) FROM dates WHERE file_date > coalesce(brk.b, '')) AS updated_on
+FROM cur JOIN brk USING ({key})"""
+
+
+def _change_feed_sql(table: str, key: str, cols: list[str]) -> str:
+    c = ", ".join(cols)
+    bc = ", ".join(f"b.{x}" for x in cols)
+    ac = ", ".join(f"a.{x}" for x in cols)
+    return f"""
+WITH dates AS (SELECT file_date, row_number() OVER (ORDER BY file_date) - 1 AS v FROM (SELECT DISTINCT file_date FROM {table})),
+s AS (SELECT DISTINCT t.*, dates.v FROM {table} t JOIN dates USING (file_date)),
+a AS (SELECT * FROM s WHERE v > 0), b AS (SELECT s.* EXCLUDE (v), s.v + 1 AS v FROM s),
+j AS (SELECT coalesce(a.v, b.v) AS v, a.{key} AS a_key, b.{key} AS b_key, coalesce(a.{key}, b.{key}) AS {key},
+             {", ".join(f"a.{x} AS a_{x}" for x in cols)}, {", ".join(f"b.{x} AS b_{x}" for x in cols)},
+             {sqltext.row(cols, "a")} IS NOT DISTINCT FROM {sqltext.row(cols, "b")} AS same
+      FROM a FULL JOIN b ON a.v = b.v AND a.{key} = b.{key}
+      WHERE coalesce(a.v, b.v) <= (SELECT max(v) FROM dates)),
+ev AS (
+  SELECT {key}, {c}, 'insert' AS change_type, 0 AS v FROM s WHERE v = 0
+  UNION ALL SELECT {key}, {", ".join(f"a_{x}" for x in cols)}, 'insert', v FROM j WHERE b_key IS NULL
+  UNION ALL SELECT {key}, {", ".join(f"b_{x}" for x in cols)}, 'delete', v FROM j WHERE a_key IS NULL
+  UNION ALL SELECT {key}, {", ".join(f"b_{x}" for x in cols)}, 'update_preimage', v FROM j
+            WHERE a_key IS NOT NULL AND b_key IS NOT NULL AND NOT same
+  UNION ALL SELECT {key}, {", ".join(f"a_{x}" for x in cols)}, 'update_postimage', v FROM j
+            WHERE a_key IS NOT NULL AND b_key IS NOT NULL AND NOT same)
+SELECT ev.{key}, {", ".join("ev." + x for x in cols)}, ev.change_type, CAST(ev.v AS BIGINT) AS commit_version,
+       CAST(d.file_date AS TIMESTAMP) AS commit_timestamp
+FROM ev JOIN dates d ON d.v = ev.v"""
+
+
+def _pairs_sql(table: str) -> str:
+    return f"""dates AS (SELECT file_date AS prev, lead(file_date) OVER (ORDER BY file_date) AS nxt
+                 FROM (SELECT DISTINCT file_date FROM {table})),
+s AS (SELECT DISTINCT * FROM {table}),
+b AS (SELECT s.* REPLACE (d.nxt AS file_date) FROM s JOIN dates d ON s.file_date = d.prev WHERE d.nxt IS NOT NULL),
+a AS (SELECT s.* FROM s WHERE s.file_date IN (SELECT nxt FROM dates WHERE nxt IS NOT NULL))"""
+
+
+CIRCUITS_SCD1_SYNC_SQL = _scd1_sql("circuits", "circuit_id", CIRCUIT_COLUMNS)
+CONSTRUCTORS_SCD1_SYNC_SQL = _scd1_sql("constructors", "constructor_id", CONSTRUCTOR_COLUMNS)
+CIRCUITS_CHANGE_FEED_SQL = _change_feed_sql("circuits", "circuit_id", CIRCUIT_COLUMNS)
+DRIVERS_CHANGE_FEED_SQL = _change_feed_sql("drivers", "driver_id", DRIVER_COLUMNS)
+DRIVERS_HISTORY_SQL = sqltext.snapshot_versions("drivers", ["driver_id"], DRIVER_COLUMNS, "start_at", "end_at")
+RACES_HISTORY_SQL = sqltext.snapshot_versions("races", ["race_id"], RACE_COLUMNS, "start_at", "end_at")
+CONSTRUCTORS_HISTORY_SQL = sqltext.snapshot_versions(
+    "constructors", ["constructor_id"], CONSTRUCTOR_COLUMNS, "start_at", "end_at")
+DRIVERS_HISTORY_FROM_FEED_SQL = sqltext.snapshot_versions(
+    "drivers", ["driver_id"], DRIVER_COLUMNS, "insertion_timestamp", "end_timestamp", "commit_version")
+CHANGED_DRIVERS_SQL = f"""
+WITH {_pairs_sql("drivers")}
+SELECT a.file_date, a.driver_id, {", ".join("a." + c for c in DRIVER_COLUMNS)} FROM a
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.file_date = a.file_date AND b.driver_id = a.driver_id
+                  AND {sqltext.same(DRIVER_COLUMNS, "a", "b")})"""
+VANISHED_CIRCUITS_SQL = f"""
+WITH {_pairs_sql("circuits")}
+SELECT DISTINCT b.file_date, b.circuit_id FROM b
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.file_date = b.file_date AND a.circuit_id = b.circuit_id)"""
+DRIVERS_SNAPSHOT_DIFF_COUNTS_SQL = f"""
+WITH {_pairs_sql("drivers")},
+j AS (SELECT coalesce(a.file_date, b.file_date) AS file_date, a.driver_id AS a_id, b.driver_id AS b_id,
+             {sqltext.row(DRIVER_COLUMNS, "a")} IS NOT DISTINCT FROM {sqltext.row(DRIVER_COLUMNS, "b")} AS same
+      FROM a FULL JOIN b ON a.file_date = b.file_date AND a.driver_id = b.driver_id)
+SELECT file_date, count(*) FILTER (WHERE b_id IS NULL) AS inserted, count(*) FILTER (WHERE a_id IS NULL) AS deleted,
+       count(*) FILTER (WHERE a_id IS NOT NULL AND b_id IS NOT NULL AND NOT same) AS changed,
+       count(*) FILTER (WHERE a_id IS NOT NULL AND b_id IS NOT NULL AND same) AS same
+FROM j GROUP BY file_date"""
+CIRCUITS_HISTORY_SQL = sqltext.sequenced_versions(
+    "SELECT DISTINCT * FROM circuits", ["circuit_id"], ["file_date"], CIRCUIT_COLUMNS, "file_date")
+CIRCUIT_LENGTHS_KM_SQL = f"""
+SELECT DISTINCT circuit_id, CAST(track_length_mi * 1.60934 AS FLOAT) AS track_length_km
+FROM circuits WHERE file_date = '{LATEST_CIRCUITS_DROP}'"""
