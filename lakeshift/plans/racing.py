@@ -36,7 +36,7 @@ from pyspark.sql.types import (
 
 from lakeshift.functions.columns import parse_timestamp, position_points, struct_concat_name, timestamp_date_text
 from lakeshift.operators.analytics import dominance, dominance_by_eras, ranked_dominance, standings, yearly_trend
-from lakeshift.operators.dedup import assert_unique_keys, drop_null_keys, keep_greatest
+from lakeshift.operators.dedup import DuplicateKeyError, assert_unique_keys, drop_null_keys, keep_greatest
 from lakeshift.operators.merge import (
     BUCKET,
     DEFAULT_BUCKETS,
@@ -303,11 +303,20 @@ def seasons_touched(results: DataFrame, races: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadReport:
-    """What one drop load did: rows dropped for a NULL key, per table."""
+    """What one drop load did: rows dropped for a NULL key, and tables that failed."""
 
     file_date: str
     null_key_rows: dict[str, int] = field(default_factory=dict)
     layers: tuple[str, ...] = ()
+    errors: dict[str, str] = field(default_factory=dict)
+
+
+class LoadError(RuntimeError):
+    """One or more tables of a drop could not be loaded; the others were."""
+
+    def __init__(self, report: LoadReport):
+        super().__init__(f"drop {report.file_date}: " + "; ".join(f"{t}: {e}" for t, e in report.errors.items()))
+        self.report = report
 
 
 @dataclass(frozen=True)
@@ -350,7 +359,10 @@ def _merge_fact(spark, wh: Warehouse, table: str, rows: DataFrame, keys: list[st
                     wh.clean(table), [BUCKET])
     else:
         upsert(spark, kept, wh.clean(table), keys, bucket_by=[keys[0]], n_buckets=wh.n_buckets)
-    report.null_key_rows[table] = int(obs.get.get("n", 0) or 0)
+    try:
+        report.null_key_rows[table] = int(obs.get.get("n", 0) or 0)
+    except Exception:
+        report.null_key_rows[table] = 0
 
 
 _DIMENSIONS = {
@@ -398,14 +410,22 @@ def load_clean(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str
         upsert(spark, results, wh.clean("results"), ["result_id", "race_id"], bucket_by=["race_id"],
                n_buckets=wh.n_buckets)
 
-    pit = read_json(spark, path("pit_stops"), PIT_STOPS_SCHEMA, multiline=True, recursive=True)
-    _merge_fact(spark, wh, "pit_stops", clean_pit_stops(pit, as_of), ["race_id", "driver_id", "stop"], report,
-                full_refresh)
-    laps = read_csv(spark, path("lap_times"), LAP_TIMES_SCHEMA, header=False, recursive=True)
-    _merge_fact(spark, wh, "lap_times", clean_lap_times(laps, as_of), ["race_id", "driver_id", "lap"], report,
-                full_refresh)
-    quali = read_json(spark, path("qualifying"), QUALIFYING_SCHEMA, multiline=qualifying_multiline, recursive=True)
-    _merge_fact(spark, wh, "qualifying", clean_qualifying(quali, as_of), ["qualify_id"], report, full_refresh)
+    facts = {
+        "pit_stops": (lambda: clean_pit_stops(read_json(spark, path("pit_stops"), PIT_STOPS_SCHEMA, multiline=True,
+                                                        recursive=True), as_of), ["race_id", "driver_id", "stop"]),
+        "lap_times": (lambda: clean_lap_times(read_csv(spark, path("lap_times"), LAP_TIMES_SCHEMA, header=False,
+                                                       recursive=True), as_of), ["race_id", "driver_id", "lap"]),
+        "qualifying": (lambda: clean_qualifying(read_json(spark, path("qualifying"), QUALIFYING_SCHEMA,
+                                                          multiline=qualifying_multiline, recursive=True), as_of),
+                       ["qualify_id"]),
+    }
+    # Each fact table loads on its own: a drop whose feed breaks its key promise
+    # fails that table (reported, raised at the end of the drop), not the others.
+    for table, (rows, keys) in facts.items():
+        try:
+            _merge_fact(spark, wh, table, rows(), keys, report, full_refresh)
+        except DuplicateKeyError as e:
+            report.errors[table] = str(e)
     report.layers += ("clean",)
     return report
 
@@ -451,7 +471,7 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
 
 def load_drop(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str, as_of: Column | None = None,
               full_refresh: bool = False, layers: tuple[str, ...] = ("clean", "presentation"),
-              layout: str = DATED_LAYOUT) -> LoadReport:
+              layout: str = DATED_LAYOUT, raise_errors: bool = True) -> LoadReport:
     """Take one dated drop through the clean and presentation tables.
 
     ``file_date`` is required.  ``full_refresh`` starts every table afresh from
@@ -466,6 +486,8 @@ def load_drop(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str,
         load_clean(spark, raw_root, wh, file_date, as_of, full_refresh, layout, report)
     if "presentation" in layers:
         load_presentation(spark, wh, file_date, as_of, full_refresh, report)
+    if report.errors and raise_errors:
+        raise LoadError(report)
     return report
 
 
