@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from lakeshift.functions.columns import UNKNOWN, date_with_sentinel, fill_defaults, utc_instant
+from lakeshift.plans import sqltext
 from lakeshift.operators.history import END_AT, START_AT, apply_changes, current_rows, rows_as_of
 from lakeshift.operators.quality import expect_all_or_drop, failure_counts
 from lakeshift.session import run_dir
@@ -269,3 +270,90 @@ def customer_sales_history(spark: SparkSession, sf_dir: str, moments: Sequence[s
     moments = list(moments or month_starts())
     h = {n: batch_history(spark, sf_dir, n) for n in ("customers", "orders", "order_items")}
     return customer_sales_versions(h["customers"], h["orders"], h["order_items"], moments)
+
+
+# ------------------------------------------------------------- oracle SQL
+# DuckDB SQL over the shop tables (views under their names) stating each
+# result independently of the DataFrame code.  Times are UTC.
+
+
+def _clean_sql(feed: Feed) -> str:
+    cols = []
+    for c in feed.columns:
+        if c in feed.defaults:
+            cols.append(f"coalesce({c}, '{feed.defaults[c]}') AS {c}")
+        elif c in feed.date_defaults:
+            cols.append(f"coalesce({c}, DATE '9999-12-31') AS {c}")
+        else:
+            cols.append(c)
+    return f"SELECT DISTINCT {', '.join(cols)}, file_name, file_time FROM {feed.table}"
+
+
+def _valid_sql(feed: Feed) -> str:
+    rules = " AND ".join(f"coalesce(({p}), false)" for p in feed.rules.values())
+    return f"SELECT * FROM ({_clean_sql(feed)}) WHERE {rules}"
+
+
+def _history_sql(feed: Feed) -> str:
+    return sqltext.sequenced_versions(_valid_sql(feed), [feed.key], SEQUENCE, feed.tracked, "file_time")
+
+
+HISTORY_SQL = {name: _history_sql(f) for name, f in FEEDS.items()}
+CUSTOMERS_HISTORY_SQL = HISTORY_SQL["customers"]
+ORDERS_HISTORY_SQL = HISTORY_SQL["orders"]
+ORDER_ITEMS_HISTORY_SQL = HISTORY_SQL["order_items"]
+PRODUCTS_HISTORY_SQL = HISTORY_SQL["products"]
+
+CURRENT_CUSTOMERS_SQL = f"""
+SELECT customer_id, signup_date, device_type, location FROM ({CUSTOMERS_HISTORY_SQL}) WHERE __END_AT IS NULL"""
+
+ORDERS_STATUS_AS_OF_SQL = f"""
+SELECT order_id, customer_id, order_date, order_status FROM ({ORDERS_HISTORY_SQL})
+WHERE __START_AT <= TIMESTAMPTZ '{STATUS_AS_OF}+00:00'
+  AND (__END_AT IS NULL OR __END_AT > TIMESTAMPTZ '{STATUS_AS_OF}+00:00')"""
+
+RETAIL_QUALITY_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS feed, '{rule}' AS rule, count(*) AS checked, "
+    f"count(*) FILTER (WHERE NOT coalesce(({pred}), false)) AS failed FROM ({_clean_sql(f)})"
+    for f in FEEDS.values() for rule, pred in f.rules.items()
+)
+
+CUSTOMER_SALES_SUMMARY_SQL = f"""
+WITH i AS (SELECT * FROM ({ORDER_ITEMS_HISTORY_SQL}) WHERE __END_AT IS NULL),
+o AS (SELECT * FROM ({ORDERS_HISTORY_SQL}) WHERE __END_AT IS NULL),
+c AS (SELECT * FROM ({CUSTOMERS_HISTORY_SQL}) WHERE __END_AT IS NULL)
+SELECT c.customer_id, c.location, sum(i.quantity)::BIGINT AS total_items_ordered,
+       sum(i.quantity::BIGINT * i.price_per_unit::BIGINT)::BIGINT AS total_amount_spent
+FROM i JOIN o ON i.order_id = o.order_id JOIN c ON o.customer_id = c.customer_id
+GROUP BY c.customer_id, c.location"""
+
+PRODUCT_SALES_SUMMARY_SQL = f"""
+WITH i AS (SELECT * FROM ({ORDER_ITEMS_HISTORY_SQL}) WHERE __END_AT IS NULL),
+p AS (SELECT * FROM ({PRODUCTS_HISTORY_SQL}) WHERE __END_AT IS NULL)
+SELECT p.product_id, p.product_name, p.category, sum(i.quantity)::BIGINT AS units_sold,
+       sum(i.quantity::BIGINT * p.price::BIGINT)::BIGINT AS total_revenue
+FROM i JOIN p ON i.product_id = p.product_id GROUP BY p.product_id, p.product_name, p.category"""
+
+_MOMENTS_SQL = ("SELECT CAST(m AS TIMESTAMPTZ) AS t FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2025-04-02', "
+                "INTERVAL 1 MONTH) r(m)")
+
+
+def _at(history_sql: str) -> str:
+    return (f"SELECT h.*, m.t FROM ({history_sql}) h JOIN ({_MOMENTS_SQL}) m "
+            f"ON h.__START_AT <= m.t AND (h.__END_AT IS NULL OR h.__END_AT > m.t)")
+
+
+CUSTOMER_SALES_HISTORY_SQL = sqltext.sequenced_versions(
+    f"""SELECT i.t, c.customer_id, c.location, sum(i.quantity)::BIGINT AS total_items_ordered,
+               sum(i.quantity::BIGINT * i.price_per_unit::BIGINT)::BIGINT AS total_amount_spent
+        FROM ({_at(ORDER_ITEMS_HISTORY_SQL)}) i JOIN ({_at(ORDERS_HISTORY_SQL)}) o ON i.t = o.t AND i.order_id = o.order_id
+        JOIN ({_at(CUSTOMERS_HISTORY_SQL)}) c ON o.t = c.t AND o.customer_id = c.customer_id
+        GROUP BY i.t, c.customer_id, c.location""",
+    ["customer_id"], ["t"], ["location", "total_items_ordered", "total_amount_spent"], "t")
+
+ORACLES = {
+    "current_customers": CURRENT_CUSTOMERS_SQL,
+    "orders_status_as_of": ORDERS_STATUS_AS_OF_SQL,
+    "retail_quality_counts": RETAIL_QUALITY_COUNTS_SQL,
+    "customer_sales_history": CUSTOMER_SALES_HISTORY_SQL,
+}

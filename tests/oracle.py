@@ -60,6 +60,8 @@ def assert_same(df, sf_dir: str, sql: str, columns=None):
     got = rows_of_spark(df, columns)
     want = rows_of_sql(sf_dir, sql, columns or df.columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    missing = [r for r in want if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(want)][:3]
-    assert got == want, f"missing {missing} extra {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:3]
+        extra = [r for r in got if r not in want_set][:3]
+        raise AssertionError(f"missing {missing} extra {extra}")
