@@ -34,6 +34,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from lakeshift.plans import sqltext
 from lakeshift.functions.columns import parse_timestamp, position_points, struct_concat_name, timestamp_date_text
 from lakeshift.operators.analytics import dominance, dominance_by_eras, ranked_dominance, standings, yearly_trend
 from lakeshift.operators.dedup import DuplicateKeyError, assert_unique_keys, drop_null_keys, keep_greatest
@@ -541,3 +542,27 @@ def results_versions(results: DataFrame) -> DataFrame:
 def results_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Type 2 history of clean race results across the dated drops."""
     return results_versions(spark.read.parquet(f"{sf_dir}/results.parquet"))
+
+
+# ------------------------------------------------------------- oracle SQL
+# DuckDB SQL over the racing tables stating the two table-level queries.
+
+SEASONS_TOUCHED_BY_DROP_SQL = """
+SELECT DISTINCT r.file_date, ra.season AS race_year
+FROM results r JOIN races ra ON ra.file_date = r.file_date AND ra.race_id = r.race_id"""
+
+_RESULT_TRACKED = ["driver_id", "constructor_id", "number", "grid", "position", "position_text", "position_order",
+                   "points", "laps", "time", "milliseconds", "fastest_lap", "rank", "fastest_lap_time",
+                   "fastest_lap_speed"]
+_RESULT_ORDER = ", ".join(c + " DESC NULLS LAST" for c in [
+    "result_id", "constructor_id", "car_number", "grid", "finish_position", "position_text", "position_order",
+    "points", "laps", "race_time", "milliseconds", "fastest_lap", "fastest_lap_rank", "fastest_lap_time",
+    "fastest_lap_speed", "status_id"])
+
+RESULTS_HISTORY_SQL = sqltext.sequenced_versions(
+    f"""SELECT file_date, result_id, race_id, driver_id, constructor_id, car_number AS number, grid,
+               finish_position AS position, position_text, position_order, points, laps, race_time AS time,
+               milliseconds, fastest_lap, fastest_lap_rank AS rank, fastest_lap_time, fastest_lap_speed
+        FROM (SELECT DISTINCT * FROM results)
+        QUALIFY row_number() OVER (PARTITION BY file_date, race_id, driver_id ORDER BY {_RESULT_ORDER}) = 1""",
+    ["result_id", "race_id"], ["file_date"], _RESULT_TRACKED, "CAST(file_date AS DATE)")

@@ -31,3 +31,12 @@ def test_summaries(spark, data_dir, folder, name, sql):
     df = getattr(R, name)(spark, sf_dir)
     assert_same(df, sf_dir, sql, columns=[c for c in df.columns if c != "data_timestamp"])
     assert df.select("data_timestamp").distinct().count() <= 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_results_history_and_touched_seasons(spark, data_dir, folder):
+    from lakeshift.plans import racing
+
+    sf_dir = f"{data_dir}/{folder}"
+    assert_same(racing.results_history(spark, sf_dir), sf_dir, racing.RESULTS_HISTORY_SQL)
+    assert_same(racing.seasons_touched_by_drop(spark, sf_dir), sf_dir, racing.SEASONS_TOUCHED_BY_DROP_SQL)
