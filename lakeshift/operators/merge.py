@@ -40,6 +40,23 @@ def _touched(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+def _touched_checked(src: DataFrame, keys: Sequence[str], what: str) -> list:
+    """Touched buckets of a source, failing when two different rows share a key.
+
+    One job: rows per key (the key includes the bucket column's input, so the
+    bucket is constant per key), then per bucket the largest count.  Only
+    bucket numbers and counts reach the driver.
+    """
+    per_bucket = (
+        src.groupBy(*keys, BUCKET).count()
+        .groupBy(BUCKET).agg(F.max("count").alias("most"))
+        .collect()
+    )
+    if any(r["most"] > 1 for r in per_bucket):
+        assert_unique_keys(src, keys, what)
+    return [r[BUCKET] for r in per_bucket]
+
+
 def upsert(
     spark: SparkSession,
     source: DataFrame,
@@ -48,23 +65,26 @@ def upsert(
     bucket_by: Sequence[str] | None = None,
     n_buckets: int = DEFAULT_BUCKETS,
     check_unique: bool = True,
+    replace: bool = False,
 ) -> None:
     """Replace stored rows that match a source key, insert the others, delete nothing.
 
     A matched row takes the source's values, NULLs included.  The table is
-    created on first load.  Two different source rows with one key are an
-    error.  ``bucket_by`` (default: the first key) must be part of the key, so
-    the key determines the partition.
+    created on first load; ``replace`` starts it afresh from the source.  Two
+    different source rows with one key are an error.  ``bucket_by`` (default:
+    the first key) must be part of the key, so the key determines the
+    partition.
     """
     bucket_by = list(bucket_by or keys[:1])
     src = source.withColumn(BUCKET, key_bucket(bucket_by, n_buckets)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if check_unique:
-            assert_unique_keys(src, keys, f"upsert into {path}")
-        if not table_exists(spark, path):
+            touched = _touched_checked(src, keys, f"upsert into {path}")
+        else:
+            touched = _touched(src, BUCKET)
+        if replace or not table_exists(spark, path):
             write_table(src, path, [BUCKET])
             return
-        touched = _touched(src, BUCKET)
         if not touched:
             return
         stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
@@ -97,13 +117,12 @@ def upsert_columns(
     bucket_by = list(bucket_by or keys[:1])
     src = source.withColumn(BUCKET, key_bucket(bucket_by, n_buckets)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        assert_unique_keys(src, keys, f"merge into {path}")
+        touched = _touched_checked(src, keys, f"merge into {path}")
         columns = [c for c in src.columns if c != BUCKET] + [created, updated]
         if not table_exists(spark, path):
             first = src.withColumns({created: as_of, updated: F.lit(None).cast("timestamp")})
             write_table(first.select(*columns, BUCKET), path, [BUCKET])
             return
-        touched = _touched(src, BUCKET)
         if not touched:
             return
         stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))

@@ -37,7 +37,7 @@ from pyspark.sql.types import (
 from lakeshift.plans import sqltext
 from lakeshift.functions.columns import parse_timestamp, position_points, struct_concat_name, timestamp_date_text
 from lakeshift.operators.analytics import dominance, dominance_by_eras, ranked_dominance, standings, yearly_trend
-from lakeshift.operators.dedup import DuplicateKeyError, assert_unique_keys, drop_null_keys, keep_greatest
+from lakeshift.operators.dedup import DuplicateKeyError, drop_null_keys, keep_greatest
 from lakeshift.operators.merge import (
     BUCKET,
     DEFAULT_BUCKETS,
@@ -355,9 +355,7 @@ def _merge_fact(spark, wh: Warehouse, table: str, rows: DataFrame, keys: list[st
     observed = rows.observe(obs, F.count_if(null_cond).alias("n"))
     kept = drop_null_keys(observed, keys)
     if full_refresh:
-        assert_unique_keys(kept, keys, table)
-        write_table(kept.withColumn(BUCKET, key_bucket([keys[0]], wh.n_buckets)),
-                    wh.clean(table), [BUCKET])
+        upsert(spark, kept, wh.clean(table), keys, bucket_by=[keys[0]], n_buckets=wh.n_buckets, replace=True)
     else:
         upsert(spark, kept, wh.clean(table), keys, bucket_by=[keys[0]], n_buckets=wh.n_buckets)
     try:
@@ -404,12 +402,8 @@ def load_clean(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str
 
     results = clean_results(drop_null_keys(read_json(spark, path("results"), RESULTS_SCHEMA),
                                            ["result_id", "race_id", "driver_id"]), file_date, as_of)
-    if full_refresh:
-        write_table(results.withColumn(BUCKET, key_bucket(["race_id"], wh.n_buckets)),
-                    wh.clean("results"), [BUCKET])
-    else:
-        upsert(spark, results, wh.clean("results"), ["result_id", "race_id"], bucket_by=["race_id"],
-               n_buckets=wh.n_buckets)
+    upsert(spark, results, wh.clean("results"), ["result_id", "race_id"], bucket_by=["race_id"],
+           n_buckets=wh.n_buckets, replace=full_refresh)
 
     facts = {
         "pit_stops": (lambda: clean_pit_stops(read_json(spark, path("pit_stops"), PIT_STOPS_SCHEMA, multiline=True,
@@ -441,11 +435,8 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
 
     batch = race_results_rows(results, races, circuits, drivers, constructors)
     rr_path = wh.presentation("race_results")
-    if full_refresh:
-        write_table(batch.withColumn(BUCKET, key_bucket(["race_id"], wh.n_buckets)),
-                    rr_path, [BUCKET])
-    else:
-        upsert(spark, batch, rr_path, ["result_id", "race_id"], bucket_by=["race_id"], n_buckets=wh.n_buckets)
+    upsert(spark, batch, rr_path, ["result_id", "race_id"], bucket_by=["race_id"], n_buckets=wh.n_buckets,
+           replace=full_refresh)
 
     calc = calculated_rows(results, drivers, constructors, races)
     calc_path = wh.presentation("calculated_race_results")
