@@ -109,6 +109,11 @@ FEEDS = {
 }
 CLEAN_TABLES = tuple(FEEDS)
 PRESENTATION_TABLES = ("race_results", "calculated_race_results", "driver_standings", "constructor_standings")
+#: Column order of the standings tables (stored partitioned by season, which moves it last).
+STANDINGS_COLUMNS = {
+    "driver_standings": ["race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"],
+    "constructor_standings": ["race_year", "team", "total_points", "wins", "rank"],
+}
 
 
 # ---------------------------------------------------------------- clean rows
@@ -337,7 +342,9 @@ class Warehouse:
         return read_merged(spark, self.clean(table))
 
     def read_presentation(self, spark: SparkSession, table: str) -> DataFrame:
-        return read_merged(spark, self.presentation(table))
+        df = read_merged(spark, self.presentation(table))
+        order = STANDINGS_COLUMNS.get(table)
+        return df.select(*order) if order else df
 
 
 def _now() -> Column:
@@ -455,7 +462,7 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
     refresh_groups(spark, wh.presentation("constructor_standings"), all_results, touched, "race_year",
                    constructor_standings_rows, full=full_refresh)
     # Keep the driver standings as they stand after this drop, one partition per drop.
-    by_drop = read_merged(spark, wh.presentation("driver_standings")).select(F.lit(file_date).alias("file_date"), "*")
+    by_drop = wh.read_presentation(spark, "driver_standings").select(F.lit(file_date).alias("file_date"), "*")
     replace_partitions(by_drop, wh.presentation("driver_standings_by_drop"), ["file_date"])
     report.layers += ("presentation",)
     return report
