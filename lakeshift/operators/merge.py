@@ -88,7 +88,7 @@ def upsert(
         if not touched:
             return
         stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        kept = stored.join(src.select(*keys), list(keys), "left_anti")
+        kept = stored.join(src.select(*keys), list(keys), "left_anti").select(*src.columns)
         replace_partitions(kept.unionByName(src), path, [BUCKET])
     finally:
         src.unpersist()

@@ -174,3 +174,11 @@ def test_fingerprint_laws(spark):
     fp = [r[0] for r in df.select(row_fingerprint(["x", "y"])).collect()]
     assert fp[0] == fp[2]
     assert len({fp[0], fp[1], fp[3], fp[4]}) == 4
+
+
+def test_upsert_keeps_column_order(spark, workdir):
+    path = f"{workdir}/t"
+    schema = "v string, k long"
+    upsert(spark, spark.createDataFrame([("a", 1)], schema), path, ["k"])
+    upsert(spark, spark.createDataFrame([("b", 1), ("c", 2)], schema), path, ["k"])
+    assert read_merged(spark, path).columns == ["v", "k"]
