@@ -3,8 +3,9 @@
 ``MERGE INTO`` is not available on plain Parquet, so each merge is a join
 between the stored rows and the source, followed by a rewrite of only the
 partitions the source touches.  Tables that are merged carry a partition
-column, ``part_bucket``, a hash bucket of a key column, so the key decides the
-partition and a merge rewrites a bounded share of the table.
+column, ``part_bucket``, computed from a key column (a range of a growing id,
+or a hash bucket), so the key decides the partition and a merge rewrites only
+the partitions its keys fall in.
 """
 
 from __future__ import annotations
@@ -30,6 +31,16 @@ def key_bucket(cols: Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n_buckets)).cast("int")
 
 
+def range_bucket(col: str, width: int) -> Column:
+    """``col // width`` for a growing numeric id.
+
+    New ids land in new partitions, so a load of mostly new keys rewrites
+    only the few partitions it adds or corrects, not a hash-spread share of
+    the whole table.
+    """
+    return F.floor(F.col(col) / F.lit(width)).cast("long")
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """Read a merged table without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
@@ -62,8 +73,7 @@ def upsert(
     source: DataFrame,
     path: str,
     keys: Sequence[str],
-    bucket_by: Sequence[str] | None = None,
-    n_buckets: int = DEFAULT_BUCKETS,
+    bucket: Column | None = None,
     check_unique: bool = True,
     replace: bool = False,
 ) -> None:
@@ -71,12 +81,12 @@ def upsert(
 
     A matched row takes the source's values, NULLs included.  The table is
     created on first load; ``replace`` starts it afresh from the source.  Two
-    different source rows with one key are an error.  ``bucket_by`` (default:
-    the first key) must be part of the key, so the key determines the
-    partition.
+    different source rows with one key are an error.  ``bucket`` (default: a
+    hash bucket of the first key) must be computed from key columns, so the
+    key determines the partition.
     """
-    bucket_by = list(bucket_by or keys[:1])
-    src = source.withColumn(BUCKET, key_bucket(bucket_by, n_buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+    bucket = bucket if bucket is not None else key_bucket(keys[:1], DEFAULT_BUCKETS)
+    src = source.withColumn(BUCKET, bucket).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if check_unique:
             touched = _touched_checked(src, keys, f"upsert into {path}")
@@ -104,8 +114,7 @@ def upsert_columns(
     batch_col: str | None = None,
     created: str = "created_date",
     updated: str = "updated_date",
-    bucket_by: Sequence[str] | None = None,
-    n_buckets: int = DEFAULT_BUCKETS,
+    bucket: Column | None = None,
 ) -> None:
     """Merge that updates only ``update_cols`` of matched rows and stamps the times.
 
@@ -114,8 +123,8 @@ def upsert_columns(
     ``batch_col`` is given and the stored row came from the same batch, the
     match is a rerun of that batch and ``updated`` is left as it was.
     """
-    bucket_by = list(bucket_by or keys[:1])
-    src = source.withColumn(BUCKET, key_bucket(bucket_by, n_buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+    bucket = bucket if bucket is not None else key_bucket(keys[:1], DEFAULT_BUCKETS)
+    src = source.withColumn(BUCKET, bucket).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = _touched_checked(src, keys, f"merge into {path}")
         columns = [c for c in src.columns if c != BUCKET] + [created, updated]

@@ -40,8 +40,7 @@ from lakeshift.operators.analytics import dominance, dominance_by_eras, ranked_d
 from lakeshift.operators.dedup import DuplicateKeyError, drop_null_keys, keep_greatest
 from lakeshift.operators.merge import (
     BUCKET,
-    DEFAULT_BUCKETS,
-    key_bucket,
+    range_bucket,
     read_merged,
     refresh_groups,
     upsert,
@@ -327,10 +326,21 @@ class LoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Clean and presentation tables under one root folder."""
+    """Clean and presentation tables under one root folder.
+
+    Race-keyed tables are partitioned by ranges of ``race_id`` and qualifying
+    by ranges of ``qualify_id``: ids grow with time, so a drop adds new
+    partitions and rewrites only the few old ones it corrects.
+    """
 
     root: str
-    n_buckets: int = DEFAULT_BUCKETS
+    races_per_partition: int = 64
+    qualify_ids_per_partition: int = 2048
+
+    def bucket(self, table: str) -> Column:
+        if table == "qualifying":
+            return range_bucket("qualify_id", self.qualify_ids_per_partition)
+        return range_bucket("race_id", self.races_per_partition)
 
     def clean(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/clean/{table}"
@@ -362,9 +372,9 @@ def _merge_fact(spark, wh: Warehouse, table: str, rows: DataFrame, keys: list[st
     observed = rows.observe(obs, F.count_if(null_cond).alias("n"))
     kept = drop_null_keys(observed, keys)
     if full_refresh:
-        upsert(spark, kept, wh.clean(table), keys, bucket_by=[keys[0]], n_buckets=wh.n_buckets, replace=True)
+        upsert(spark, kept, wh.clean(table), keys, bucket=wh.bucket(table), replace=True)
     else:
-        upsert(spark, kept, wh.clean(table), keys, bucket_by=[keys[0]], n_buckets=wh.n_buckets)
+        upsert(spark, kept, wh.clean(table), keys, bucket=wh.bucket(table))
     try:
         report.null_key_rows[table] = int(obs.get.get("n", 0) or 0)
     except Exception:
@@ -409,8 +419,8 @@ def load_clean(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str
 
     results = clean_results(drop_null_keys(read_json(spark, path("results"), RESULTS_SCHEMA),
                                            ["result_id", "race_id", "driver_id"]), file_date, as_of)
-    upsert(spark, results, wh.clean("results"), ["result_id", "race_id"], bucket_by=["race_id"],
-           n_buckets=wh.n_buckets, replace=full_refresh)
+    upsert(spark, results, wh.clean("results"), ["result_id", "race_id"], bucket=wh.bucket("results"),
+           replace=full_refresh)
 
     facts = {
         "pit_stops": (lambda: clean_pit_stops(read_json(spark, path("pit_stops"), PIT_STOPS_SCHEMA, multiline=True,
@@ -442,18 +452,18 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
 
     batch = race_results_rows(results, races, circuits, drivers, constructors)
     rr_path = wh.presentation("race_results")
-    upsert(spark, batch, rr_path, ["result_id", "race_id"], bucket_by=["race_id"], n_buckets=wh.n_buckets,
+    upsert(spark, batch, rr_path, ["result_id", "race_id"], bucket=wh.bucket("race_results"),
            replace=full_refresh)
 
     calc = calculated_rows(results, drivers, constructors, races)
     calc_path = wh.presentation("calculated_race_results")
     if full_refresh:
         first = calc.withColumns({"created_date": as_of, "updated_date": F.lit(None).cast("timestamp"),
-                                  BUCKET: key_bucket(["driver_id"], wh.n_buckets)})
+                                  BUCKET: wh.bucket("calculated_race_results")})
         write_table(first, calc_path, [BUCKET])
     else:
         upsert_columns(spark, calc, calc_path, ["driver_id", "race_id"], ["position", "points", "calculated_points"],
-                       as_of, batch_col="file_date", n_buckets=wh.n_buckets)
+                       as_of, batch_col="file_date", bucket=wh.bucket("calculated_race_results"))
 
     all_results = read_merged(spark, rr_path)
     touched = batch.select("race_year")
