@@ -31,19 +31,24 @@ def apply_changes(
     start_value: Column | None = None,
     start: str = START_AT,
     end: str = END_AT,
+    segment: Column | None = None,
 ) -> DataFrame:
     """Fold sequenced upserts into type 2 history.
 
     Per key, rows are ordered by ``sequence_by``.  Among rows with the same key
     and sequence the greatest by the tracked values wins (NULLs lowest).  A row
     equal to the previous kept row (null-safely) opens no version; any other
-    row opens one at its sequence value (or ``start_value``, an expression of the sequence columns) and closes the
-    previous one there.  A key missing from the input is not a delete, and
-    late rows fall into place, so the result is the same however the input is
-    split into batches.
+    row opens one at its sequence value (or ``start_value``, an expression of
+    the sequence columns) and closes the previous one there.  A key missing
+    from the input is not a delete, and late rows fall into place, so the
+    result is the same however the input is split into batches.
 
     The per-sequence choice is a partial aggregation; only the distinct
-    (key, sequence) points reach the window.
+    (key, sequence) points reach a window.  With ``segment`` (an expression of
+    the sequence columns that never decreases along the sequence, such as the
+    day of an arrival time) the windows run per key and segment, and the
+    neighbours across segment boundaries come from small per-segment tables,
+    so one key with a huge share of the points is split over many tasks.
     """
     start_expr = start_value if start_value is not None else F.col(sequence_by[0])
     points = (
@@ -51,10 +56,14 @@ def apply_changes(
         .agg(F.max(F.struct(*tracked)).alias("_v"))
         .withColumn("_start", start_expr)
     )
-    w = Window.partitionBy(*keys).orderBy(*sequence_by)
-    marked = points.withColumn("_prev", F.lag("_v").over(w))
-    versions = marked.where(F.col("_prev").isNull() | ~F.col("_v").eqNullSafe(F.col("_prev")))
-    return versions.withColumn("_end", F.lead("_start").over(w)).select(
+    if segment is None:
+        w = Window.partitionBy(*keys).orderBy(*sequence_by)
+        marked = points.withColumn("_prev", F.lag("_v").over(w))
+        versions = marked.where(F.col("_prev").isNull() | ~F.col("_v").eqNullSafe(F.col("_prev")))
+        ended = versions.withColumn("_end", F.lead("_start").over(w))
+    else:
+        ended = _segmented_versions(points.withColumn("_seg", segment), keys, sequence_by)
+    return ended.select(
         *keys,
         *[F.col("_v").getField(c).alias(c) for c in tracked],
         F.col("_start").alias(start),
@@ -62,6 +71,37 @@ def apply_changes(
     )
 
 
+def _segmented_versions(points: DataFrame, keys: Sequence[str], sequence_by: Sequence[str]) -> DataFrame:
+    """Versions of (key, sequence, ``_v``, ``_start``, ``_seg``) points, windowed per key and segment."""
+    local = Window.partitionBy(*keys, "_seg").orderBy(*sequence_by)
+    by_seg = Window.partitionBy(*keys).orderBy("_seg")
+    order = F.struct(*sequence_by)
+    # Last value of each segment, and the last value of the segment before it.
+    seg_last = (
+        points.groupBy(*keys, "_seg").agg(F.max_by("_v", order).alias("_last"))
+        .withColumn("_prev_seg", F.lag("_last").over(by_seg))
+        .drop("_last")
+    )
+    marked = (
+        points.withColumn("_prev_local", F.lag("_v").over(local))
+        .join(seg_last, [*keys, "_seg"])
+        .withColumn("_prev", F.coalesce("_prev_local", "_prev_seg"))
+    )
+    versions = marked.where(F.col("_prev").isNull() | ~F.col("_v").eqNullSafe(F.col("_prev"))).select(
+        *keys, *sequence_by, "_v", "_start", "_seg")
+    # First kept start of each segment, and of the next segment that keeps one.
+    seg_first = (
+        versions.groupBy(*keys, "_seg").agg(F.min_by("_start", order).alias("_first"))
+        .withColumn("_next_seg", F.lead("_first").over(by_seg))
+        .drop("_first")
+    )
+    return (
+        versions.withColumn("_next_local", F.lead("_start").over(local))
+        .join(seg_first, [*keys, "_seg"])
+        .withColumn("_end", F.coalesce("_next_local", "_next_seg"))
+    )
+
+
 def current_rows(history: DataFrame, end: str = END_AT) -> DataFrame:
     """The open version of every key."""
     return history.where(F.col(end).isNull())

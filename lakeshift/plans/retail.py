@@ -129,8 +129,13 @@ def rule_failures(cleaned: DataFrame, feed: Feed) -> DataFrame:
 
 
 def history(valid: DataFrame, feed: Feed) -> DataFrame:
-    """Type 2 history of a cleaned, valid feed, sequenced by arrival."""
-    return apply_changes(valid, [feed.key], SEQUENCE, feed.tracked, F.col("file_time"))
+    """Type 2 history of a cleaned, valid feed, sequenced by arrival.
+
+    Windows run per key and arrival day, so a key that changes in a large
+    share of all files is spread over many tasks.
+    """
+    return apply_changes(valid, [feed.key], SEQUENCE, feed.tracked, F.col("file_time"),
+                         segment=F.to_date("file_time"))
 
 
 def feed_history(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -70,3 +70,24 @@ def test_snapshot_history_matches_runs(spark, snapshots):
             if present and run is None:
                 run = (i, snap[k])
     assert sorted((tuple(r) for r in h.collect()), key=repr) == sorted(want, key=repr)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 2), VALUES, st.integers(0, 9)), max_size=16))
+def test_segmented_apply_changes_matches_brute_force(spark, rows):
+    df = spark.createDataFrame([(k, v, T(t), f"f{t}") for k, v, t in rows],
+                               "k long, v string, file_time timestamp, file_name string")
+    segment = F.floor(F.datediff(F.col("file_time"), F.lit(T(0))) / 3)
+    got = apply_changes(df, ["k"], ["file_time", "file_name"], ["v"], segment=segment).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == brute_apply_changes(rows)
+
+
+def test_segmented_hot_key(spark):
+    """One key holding most points, spread over many segments, folds like the plain window."""
+    rows = [(0, "ab"[(i // 3) % 2], i) for i in range(60)] + [(1, "a", 5), (2, None, 7)]
+    df = spark.createDataFrame([(k, v, T(t), f"f{t}") for k, v, t in rows],
+                               "k long, v string, file_time timestamp, file_name string")
+    plain = apply_changes(df, ["k"], ["file_time", "file_name"], ["v"])
+    split = apply_changes(df, ["k"], ["file_time", "file_name"], ["v"], segment=F.dayofyear("file_time"))
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+    assert sorted(map(tuple, plain.collect()), key=repr) == brute_apply_changes(rows)
