@@ -283,6 +283,33 @@ def top_teams_by_year(calc: DataFrame, min_rows: int = 100, top_k: int = 5) -> D
     return yearly_trend(calc, "team_name", min_rows, top_k).orderBy("race_year", F.col("avg_points").desc())
 
 
+#: The dominance report as SQL over a view of the scored finishes, with named parameters.
+DOMINANCE_REPORT_SQL = """
+SELECT {entity}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM {view}
+WHERE race_year BETWEEN :first_year AND :last_year
+GROUP BY {entity}
+HAVING count(*) >= :min_rows
+ORDER BY avg_points DESC"""
+
+
+def dominance_report_sql(spark: SparkSession, calc: DataFrame, entity: str, min_rows: int,
+                         years: tuple[int, int] = (0, 9999), view: str = "calculated_race_results",
+                         global_view: bool = False) -> DataFrame:
+    """The dominance report through a session (or global) temp view and parameterised SQL."""
+    if entity not in ("driver_name", "team_name"):
+        raise ValueError(f"unknown entity {entity}")
+    if global_view:
+        calc.createOrReplaceGlobalTempView(view)
+        name = f"global_temp.{view}"
+    else:
+        calc.createOrReplaceTempView(view)
+        name = view
+    text = DOMINANCE_REPORT_SQL.format(entity=entity, view=name)
+    return spark.sql(text, args={"min_rows": min_rows, "first_year": years[0], "last_year": years[1]})
+
+
 def row_counts(df: DataFrame, by: list[str] | None = None, name: str = "row_count") -> DataFrame:
     """Rows of a table, whole or per group (the load check after a merge)."""
     if not by:
