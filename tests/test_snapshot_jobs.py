@@ -27,3 +27,29 @@ CASES = [
 def test_matches_sql(spark, data_dir, name, sql, folder):
     sf_dir = f"{data_dir}/{folder}"
     assert_same(getattr(S, name)(spark, sf_dir), sf_dir, sql)
+
+
+def test_fingerprints_agree_with_values(spark, sf):
+    """Brute force: two driver rows share a fingerprint exactly when their tracked values are equal."""
+    fp = S.row_fingerprints(spark, sf)
+    rows = S.read_dimension(spark, sf, "drivers").distinct()
+    joined = rows.join(fp, ["driver_id", "file_date"]).collect()
+    tracked = S.tracked_columns(rows.columns, ["driver_id"], ["file_date"])
+    by_fp, by_values = {}, {}
+    for r in joined:
+        values = tuple(repr(r[c]) for c in tracked)
+        by_fp.setdefault(r["fingerprint"], set()).add(values)
+        by_values.setdefault(values, set()).add(r["fingerprint"])
+    assert all(len(v) == 1 for v in by_fp.values())
+    assert all(len(v) == 1 for v in by_values.values())
+    assert fp.count() == rows.count()
+
+
+def test_bronze_silver_keeps_every_row(spark, sf):
+    from lakeshift.plans import flows
+
+    df = flows.circuits_bronze_silver(spark, sf)
+    sql = """SELECT circuit_id, circuit_ref, circuit_name AS name, locality AS location, country, lat AS latitude,
+                    lng AS longitude, alt AS altitude, file_date FROM circuits"""
+    assert_same(df, sf, sql, columns=[c for c in df.columns if c != "ingestion_timestamp"])
+    assert df.select("ingestion_timestamp").distinct().count() == 1
