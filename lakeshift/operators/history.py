@@ -112,9 +112,13 @@ def rows_as_of(history: DataFrame, instant: Column, start: str = START_AT, end:
     return history.where((F.col(start) <= instant) & (F.col(end).isNull() | (F.col(end) > instant)))
 
 
-def newest_boundary(history: DataFrame, start: str, end: str):
-    """The latest start or end in a history (``None`` when it is empty)."""
-    return history.agg(F.max(F.greatest(F.col(start), F.col(end)))).collect()[0][0]
+def is_older_than_history(history: DataFrame, as_of: Column, start: str, end: str) -> bool:
+    """True when ``as_of`` lies before the latest start or end already in the history.
+
+    Compared inside Spark, so session and client time zones play no part.
+    """
+    return bool(history.agg(F.coalesce(F.max(F.greatest(F.col(start), F.col(end))) > as_of, F.lit(False)))
+                .collect()[0][0])
 
 
 def scd2_from_snapshot(

@@ -25,6 +25,7 @@ from lakeshift.functions.columns import miles_to_km, row_fingerprint, utc_midnig
 from lakeshift.operators.compare import same_values, tracked_columns
 from lakeshift.operators.history import (
     apply_changes,
+    is_older_than_history,
     latest_version,
     scd2_from_change_feed,
     scd2_from_snapshot,
@@ -147,6 +148,8 @@ def history_from_snapshots(spark: SparkSession, dim: DataFrame, keys: Sequence[s
         snap = snapshot(dim, d)
         if table_exists(spark, table):
             history = spark.read.parquet(table)
+            if is_older_than_history(history, utc_midnight(d), "start_at", "end_at"):
+                raise ValueError(f"snapshot {d} is older than the newest boundary of {table}")
         else:
             history = spark.createDataFrame([], snap.schema.add("start_at", "timestamp").add("end_at", "timestamp"))
         replace_table(scd2_from_snapshot(history, snap, keys, tracked, utc_midnight(d)), table)

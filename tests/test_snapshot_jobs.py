@@ -53,3 +53,27 @@ def test_bronze_silver_keeps_every_row(spark, sf):
                     lng AS longitude, alt AS altitude, file_date FROM circuits"""
     assert_same(df, sf, sql, columns=[c for c in df.columns if c != "ingestion_timestamp"])
     assert df.select("ingestion_timestamp").distinct().count() == 1
+
+
+def test_reapplying_changes_nothing(spark, sf, workdir):
+    dim = S.read_dimension(spark, sf, "drivers")
+    keys = S.KEYS["drivers"]
+    last = S.snapshot_dates(dim)[-1]
+
+    target = f"{workdir}/scd1"
+    first = sorted(map(tuple, S.sync_snapshots(spark, dim, keys, target).collect()), key=repr)
+    again = sorted(map(tuple, S.sync_snapshots(spark, dim, keys, target, [last]).collect()), key=repr)
+    assert again == first
+
+    history = f"{workdir}/scd2"
+    first = sorted(map(tuple, S.history_from_snapshots(spark, dim, keys, history).collect()), key=repr)
+    again = sorted(map(tuple, S.history_from_snapshots(spark, dim, keys, history, [last]).collect()), key=repr)
+    assert again == first
+    with pytest.raises(ValueError):
+        S.history_from_snapshots(spark, dim, keys, history, [S.snapshot_dates(dim)[0]])
+
+    feed = S.build_change_feed(spark, dim, keys, f"{workdir}/changes")
+    cols = S.tracked_columns(dim.columns, keys, ["file_date"])
+    first = sorted(map(tuple, S.history_from_feed(spark, feed, keys, f"{workdir}/fh", cols).collect()), key=repr)
+    again = sorted(map(tuple, S.history_from_feed(spark, feed, keys, f"{workdir}/fh", cols).collect()), key=repr)
+    assert again == first
