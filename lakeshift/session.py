@@ -8,11 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings a batch run of this library expects; callers may override any of them.
+#: Shuffle partition counts are left to adaptive execution: it starts from
+#: ``spark.sql.shuffle.partitions`` (size that to the largest shuffle) and
+#: coalesces to about the advisory size, so small drops do not run thousands
+#: of empty tasks and large ones do not build oversized partitions.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
