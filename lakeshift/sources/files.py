@@ -54,15 +54,19 @@ def read_json(
     return reader.json(path)
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def stream_csv(spark: SparkSession, folder: str, schema: StructType | str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream that picks up each new header CSV file under ``folder`` once.
 
     Files may sit in nested folders; their names carry no partition columns.
+    ``max_files_per_trigger`` caps the files of one micro-batch.
     """
-    return (
+    reader = (
         spark.readStream.schema(schema)
         .option("header", True)
         .options(**_CSV_TEXT_OPTIONS)
         .option("recursiveFileLookup", "true")
-        .csv(folder)
     )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(folder)
