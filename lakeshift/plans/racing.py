@@ -310,6 +310,30 @@ def dominance_report_sql(spark: SparkSession, calc: DataFrame, entity: str, min_
     return spark.sql(text, args={"min_rows": min_rows, "first_year": years[0], "last_year": years[1]})
 
 
+def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
+    """Per race and driver: pit stops made, total and longest stop time (ms)."""
+    return pit_stops.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.sum(F.col("milliseconds").cast("bigint")).alias("total_pit_ms"),
+        F.max("milliseconds").alias("longest_pit_ms"),
+    )
+
+
+def lap_time_pace(lap_times: DataFrame) -> DataFrame:
+    """Per race and driver: laps timed, best, mean and median lap time (ms).
+
+    One group is one driver's laps of one race, so the exact median sorts a
+    bounded set of values.
+    """
+    ms = F.col("milliseconds")
+    return lap_times.where(ms.isNotNull()).groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.min(ms).alias("best_lap_ms"),
+        F.avg(ms).alias("mean_lap_ms"),
+        F.median(ms).alias("median_lap_ms"),
+    )
+
+
 def row_counts(df: DataFrame, by: list[str] | None = None, name: str = "row_count") -> DataFrame:
     """Rows of a table, whole or per group (the load check after a merge)."""
     if not by:
