@@ -53,9 +53,12 @@ def parse_timestamp(date: Column | str, time: Column | str) -> Column:
 
 
 def timestamp_date_text(ts: Column | str) -> Column:
-    """The ``yyyy-MM-dd`` text of a timestamp in the session time zone; NULL stays NULL."""
+    """The ``yyyy-MM-dd`` text of a timestamp's UTC date; NULL stays NULL.
+
+    Computed from epoch seconds, so the session time zone plays no part.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(c, "yyyy-MM-dd")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int")).cast("string")
 
 
 def date_with_sentinel(c: Column | str, sentinel: str = DATE_SENTINEL) -> Column:

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -34,10 +34,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from lakeshift.plans import sqltext
 from lakeshift.functions.columns import parse_timestamp, position_points, struct_concat_name, timestamp_date_text
 from lakeshift.operators.analytics import dominance, dominance_by_eras, ranked_dominance, standings, yearly_trend
 from lakeshift.operators.dedup import DuplicateKeyError, drop_null_keys, keep_greatest
+from lakeshift.operators.history import apply_changes
+from lakeshift.plans import sqltext
 from lakeshift.operators.merge import (
     BUCKET,
     range_bucket,
@@ -414,8 +415,6 @@ def _now() -> Column:
 
 def _merge_fact(spark, wh: Warehouse, table: str, rows: DataFrame, keys: list[str], report: LoadReport,
                 full_refresh: bool) -> None:
-    from pyspark.sql import Observation
-
     obs = Observation(f"{table}_null_keys")
     null_cond = F.lit(False)
     for k in keys:
@@ -590,8 +589,6 @@ def results_versions(results: DataFrame) -> DataFrame:
     version opens at its drop date; an unchanged resend opens nothing and a
     key missing from a drop stays open.
     """
-    from lakeshift.operators.history import apply_changes
-
     best = keep_greatest(results, ["file_date", "race_id", "driver_id"], ["result_id"])
     renamed = best.select("file_date", *_renamed_results())
     tracked = [c for c in renamed.columns if c not in ("result_id", "race_id", "file_date")]

@@ -33,7 +33,7 @@ from lakeshift.operators.history import (
 from lakeshift.operators.merge import change_feed, scd1_sync
 from lakeshift.plans import sqltext
 from lakeshift.session import run_dir
-from lakeshift.sources.tables import read_table, replace_partitions, replace_table, table_exists
+from lakeshift.sources.tables import replace_partitions, replace_table, table_exists
 
 #: Keys of the snapshot dimensions.
 KEYS = {"circuits": ["circuit_id"], "constructors": ["constructor_id"], "drivers": ["driver_id"], "races": ["race_id"]}

@@ -182,3 +182,15 @@ def test_upsert_keeps_column_order(spark, workdir):
     upsert(spark, spark.createDataFrame([("a", 1)], schema), path, ["k"])
     upsert(spark, spark.createDataFrame([("b", 1), ("c", 2)], schema), path, ["k"])
     assert read_merged(spark, path).columns == ["v", "k"]
+
+
+def test_date_text_ignores_session_zone(spark):
+    from lakeshift.functions.columns import timestamp_date_text
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(1616367600,)], "s long")  # 2021-03-21 23:00 UTC
+        got = df.select(timestamp_date_text(F.timestamp_seconds("s")).alias("d")).first()["d"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == "2021-03-21"
