@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -335,6 +335,25 @@ def lap_time_pace(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Per race, driver and stint: laps timed and mean lap time (ms).
+
+    Stint ``n`` holds the laps after the driver's ``n``-th pit stop (a stop on
+    lap L ends its stint with lap L).  Laps and stops are merged into one
+    sequence per race and driver, and a running count of stops numbers the
+    stints: a window over one driver's race, never a range join.
+    """
+    laps = lap_times.where(F.col("milliseconds").isNotNull()).select(
+        "race_id", "driver_id", "lap", "milliseconds", F.lit(0).alias("_stop"))
+    stops = pit_stops.where(F.col("lap").isNotNull()).select(
+        "race_id", "driver_id", "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("_stop"))
+    order = Window.partitionBy("race_id", "driver_id").orderBy("lap", "_stop").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    numbered = laps.unionByName(stops).withColumn("stint", F.sum("_stop").over(order).cast("int"))
+    return numbered.where(F.col("_stop") == 0).groupBy("race_id", "driver_id", "stint").agg(
+        F.count(F.lit(1)).alias("laps"), F.avg("milliseconds").alias("mean_lap_ms"))
+
+
 def row_counts(df: DataFrame, by: list[str] | None = None, name: str = "row_count") -> DataFrame:
     """Rows of a table, whole or per group (the load check after a merge)."""
     if not by:
