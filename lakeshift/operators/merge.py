@@ -239,7 +239,7 @@ def refresh_groups(
     spark: SparkSession,
     path: str,
     facts: DataFrame,
-    batch: DataFrame,
+    batch: DataFrame | list,
     group_col: str,
     compute: Callable[[DataFrame], DataFrame],
     full: bool = False,
@@ -248,12 +248,13 @@ def refresh_groups(
 
     The stored table is partitioned by ``group_col``; touched groups are
     replaced whole (a stale row cannot survive) and other groups stay.  Only
-    the distinct group values (such as seasons) reach the driver.
+    the distinct group values (such as seasons) reach the driver; ``batch``
+    may also be those values, already collected.
     """
     if full or not table_exists(spark, path):
         write_table(compute(facts), path, [group_col])
         return
-    touched = _touched(batch, group_col)
+    touched = batch if isinstance(batch, list) else _touched(batch, group_col)
     if not touched:
         return
     replace_partitions(compute(facts.where(F.col(group_col).isin(touched))), path, [group_col])

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -519,7 +520,7 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
     races, circuits = wh.read_clean(spark, "races"), wh.read_clean(spark, "circuits")
     drivers, constructors = wh.read_clean(spark, "drivers"), wh.read_clean(spark, "constructors")
 
-    batch = race_results_rows(results, races, circuits, drivers, constructors)
+    batch = race_results_rows(results, races, circuits, drivers, constructors).persist(StorageLevel.MEMORY_AND_DISK)
     rr_path = wh.presentation("race_results")
     upsert(spark, batch, rr_path, ["result_id", "race_id"], bucket=wh.bucket("race_results"),
            replace=full_refresh)
@@ -535,7 +536,9 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
                        as_of, batch_col="file_date", bucket=wh.bucket("calculated_race_results"))
 
     all_results = read_merged(spark, rr_path)
-    touched = batch.select("race_year")
+    # Seasons this drop touched: a handful of values, collected once for both tables.
+    touched = [r[0] for r in batch.select("race_year").distinct().collect()]
+    batch.unpersist()
     refresh_groups(spark, wh.presentation("driver_standings"), all_results, touched, "race_year",
                    driver_standings_rows, full=full_refresh)
     refresh_groups(spark, wh.presentation("constructor_standings"), all_results, touched, "race_year",
