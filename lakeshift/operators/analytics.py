@@ -56,23 +56,34 @@ def dominance(
 
 
 def dominance_by_eras(
-    scored: DataFrame, entity: str, min_rows: int, eras: Sequence[tuple[int, int]], **kwargs
+    scored: DataFrame,
+    entity: str,
+    min_rows: int,
+    eras: Sequence[tuple[int, int]],
+    points_col: str = "calculated_points",
+    season_col: str = "race_year",
 ) -> DataFrame:
     """:func:`dominance` for each era, tagged with ``era_start`` and ``era_end``.
 
-    Eras may overlap, so each era is its own aggregate; the scans are pruned
-    to the era by the pushed-down season filter.
+    One scan: each row is tagged with every era that contains its season (eras
+    may overlap, so a row can count in two), then one aggregate per era and
+    entity; the threshold applies within the era.
     """
-    parts = [
-        dominance(scored, entity, min_rows, years=era, **kwargs).select(
-            F.lit(era[0]).alias("era_start"), F.lit(era[1]).alias("era_end"), "*"
+    bounds = F.array(*[F.struct(F.lit(a).alias("era_start"), F.lit(b).alias("era_end")) for a, b in eras])
+    season = F.col(season_col)
+    tagged = scored.select(
+        entity, points_col,
+        F.explode(F.filter(bounds, lambda e: season.between(e["era_start"], e["era_end"]))).alias("_era"),
+    )
+    return (
+        tagged.groupBy(F.col("_era.era_start").alias("era_start"), F.col("_era.era_end").alias("era_end"), entity)
+        .agg(
+            F.count(F.lit(1)).alias("total_races"),
+            F.sum(F.col(points_col).cast("bigint")).alias("total_points"),
+            F.avg(points_col).alias("avg_points"),
         )
-        for era in eras
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        .where(F.col("total_races") >= min_rows)
+    )
 
 
 def ranked_dominance(scored: DataFrame, entity: str, min_rows: int, rank_col: str, **kwargs) -> DataFrame:
