@@ -172,12 +172,14 @@ def clean_results(raw: DataFrame, file_date: str, as_of: Column) -> DataFrame:
 
 
 def clean_pit_stops(raw: DataFrame, as_of: Column) -> DataFrame:
+    """Distinct pit stops, ``local_time`` renamed to ``time``, stamped."""
     return raw.select(
         "race_id", "driver_id", "stop", "lap", F.col("local_time").alias("time"), "duration", "milliseconds",
     ).distinct().withColumn("ingestion_timestamp", as_of)
 
 
 def clean_lap_times(raw: DataFrame, as_of: Column) -> DataFrame:
+    """Distinct laps, running order and lap time renamed, stamped."""
     return raw.select(
         "race_id", "driver_id", "lap", F.col("lap_position").alias("position"), F.col("lap_time").alias("time"),
         "milliseconds",
@@ -185,6 +187,7 @@ def clean_lap_times(raw: DataFrame, as_of: Column) -> DataFrame:
 
 
 def clean_qualifying(raw: DataFrame, as_of: Column) -> DataFrame:
+    """Distinct qualifying rows; session times stay text exactly as delivered."""
     return raw.select(
         "qualify_id", "race_id", "driver_id", "constructor_id", F.col("car_number").alias("number"),
         F.col("qual_position").alias("position"), "q1", "q2", "q3",
@@ -236,12 +239,14 @@ def calculated_rows(results: DataFrame, drivers: DataFrame, constructors: DataFr
 
 
 def driver_standings_rows(race_results: DataFrame) -> DataFrame:
+    """Season standings per driver name and nationality."""
     return standings(race_results, ["driver_name", "driver_nationality"]).select(
         "race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"
     )
 
 
 def constructor_standings_rows(race_results: DataFrame) -> DataFrame:
+    """Season standings per team."""
     return standings(race_results, ["team"]).select("race_year", "team", "total_points", "wins", "rank")
 
 
