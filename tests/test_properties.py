@@ -91,3 +91,28 @@ def test_segmented_hot_key(spark):
     split = apply_changes(df, ["k"], ["file_time", "file_name"], ["v"], segment=F.dayofyear("file_time"))
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
     assert sorted(map(tuple, plain.collect()), key=repr) == brute_apply_changes(rows)
+
+
+@SETTINGS
+@given(st.lists(st.dictionaries(st.integers(0, 2), VALUES, max_size=3), min_size=1, max_size=4))
+def test_feed_then_fold_equals_snapshot_history(spark, snapshots):
+    """Diffing snapshots into a change feed and folding it gives the snapshot-built history."""
+    from lakeshift.functions.columns import utc_midnight
+    from lakeshift.operators import change_feed, scd2_from_change_feed
+
+    days = [f"2024-01-{i + 1:02d}" for i in range(len(snapshots))]
+    frames = [spark.createDataFrame(sorted(s.items()), "k long, v string") for s in snapshots]
+    empty = spark.createDataFrame([], "k long, v string")
+    feed = None
+    for i, frame in enumerate(frames):
+        part = change_feed(frames[i - 1] if i else empty, frame, ["k"], ["v"], i, utc_midnight(days[i]))
+        feed = part if feed is None else feed.unionByName(part)
+    start = spark.createDataFrame([], "k long, v string, insertion_timestamp timestamp, end_timestamp timestamp, "
+                                      "commit_version long")
+    folded = scd2_from_change_feed(start, feed, ["k"], ["v"], None).select("k", "v", "insertion_timestamp",
+                                                                           "end_timestamp")
+    schema = "k long, v string, start_at timestamp, end_at timestamp"
+    h = spark.createDataFrame([], schema)
+    for i, frame in enumerate(frames):
+        h = spark.createDataFrame(scd2_from_snapshot(h, frame, ["k"], ["v"], utc_midnight(days[i])).collect(), schema)
+    assert sorted(map(tuple, folded.collect()), key=repr) == sorted(map(tuple, h.collect()), key=repr)
