@@ -41,8 +41,14 @@ def range_bucket(col: str, width: int) -> Column:
     return F.floor(F.col(col) / F.lit(width)).cast("long")
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """Read a merged table without its bucket column."""
+def read_merged(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame:
+    """Read a merged table without its bucket column.
+
+    A table never created (its first load was empty) reads as ``empty`` when
+    given: a partitioned write of no rows leaves no file to carry a schema.
+    """
+    if empty is not None and not table_exists(spark, path):
+        return empty
     return spark.read.parquet(path).drop(BUCKET)
 
 
@@ -93,7 +99,8 @@ def upsert(
         else:
             touched = _touched(src, BUCKET)
         if replace or not table_exists(spark, path):
-            write_table(src, path, [BUCKET])
+            if touched or replace:
+                write_table(src, path, [BUCKET])
             return
         if not touched:
             return
@@ -129,8 +136,9 @@ def upsert_columns(
         touched = _touched_checked(src, keys, f"merge into {path}")
         columns = [c for c in src.columns if c != BUCKET] + [created, updated]
         if not table_exists(spark, path):
-            first = src.withColumns({created: as_of, updated: F.lit(None).cast("timestamp")})
-            write_table(first.select(*columns, BUCKET), path, [BUCKET])
+            if touched:
+                first = src.withColumns({created: as_of, updated: F.lit(None).cast("timestamp")})
+                write_table(first.select(*columns, BUCKET), path, [BUCKET])
             return
         if not touched:
             return

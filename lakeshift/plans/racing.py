@@ -426,14 +426,51 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/presentation/{table}"
 
     def read_clean(self, spark: SparkSession, table: str) -> DataFrame:
-        return read_merged(spark, self.clean(table))
+        return read_merged(spark, self.clean(table), _empty_clean(spark, table))
 
     def read_presentation(self, spark: SparkSession, table: str) -> DataFrame:
-        df = read_merged(spark, self.presentation(table))
+        df = read_merged(spark, self.presentation(table), _empty_presentation(spark, table))
         order = STANDINGS_COLUMNS.get(table)
         return df.select(*order) if order else df
 
 
+_RAW_SCHEMAS = {
+    "circuits": CIRCUITS_SCHEMA, "races": RACES_SCHEMA, "constructors": CONSTRUCTORS_SCHEMA,
+    "drivers": DRIVERS_SCHEMA, "results": RESULTS_SCHEMA, "pit_stops": PIT_STOPS_SCHEMA,
+    "lap_times": LAP_TIMES_SCHEMA, "qualifying": QUALIFYING_SCHEMA,
+}
+
+
+def _empty_clean(spark: SparkSession, table: str) -> DataFrame:
+    """A clean table with no rows: the table's own row function over an empty feed."""
+    raw = spark.createDataFrame([], _RAW_SCHEMAS[table])
+    no_time = F.lit(None).cast("timestamp")
+    if table == "results":
+        return clean_results(raw, "", no_time)
+    cleaner = {
+        "circuits": clean_circuits, "races": clean_races, "constructors": clean_constructors,
+        "drivers": clean_drivers, "pit_stops": clean_pit_stops, "lap_times": clean_lap_times,
+        "qualifying": clean_qualifying,
+    }[table]
+    return cleaner(raw, no_time)
+
+
+def _empty_presentation(spark: SparkSession, table: str) -> DataFrame:
+    """A presentation table with no rows, built by its row function over empty clean tables."""
+    e = {t: _empty_clean(spark, t) for t in ("results", "races", "circuits", "drivers", "constructors")}
+    rr = race_results_rows(e["results"], e["races"], e["circuits"], e["drivers"], e["constructors"])
+    if table == "race_results":
+        return rr
+    if table == "calculated_race_results":
+        return calculated_rows(e["results"], e["drivers"], e["constructors"], e["races"]).withColumns(
+            {"created_date": F.lit(None).cast("timestamp"), "updated_date": F.lit(None).cast("timestamp")})
+    if table == "driver_standings":
+        return driver_standings_rows(rr)
+    if table == "constructor_standings":
+        return constructor_standings_rows(rr)
+    return None
+
+
 def _now() -> Column:
     return F.timestamp_seconds(F.lit(dt.datetime.now(dt.timezone.utc).timestamp()))
 
@@ -540,7 +577,7 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
         upsert_columns(spark, calc, calc_path, ["driver_id", "race_id"], ["position", "points", "calculated_points"],
                        as_of, batch_col="file_date", bucket=wh.bucket("calculated_race_results"))
 
-    all_results = read_merged(spark, rr_path)
+    all_results = wh.read_presentation(spark, "race_results")
     # Seasons this drop touched: a handful of values, collected once for both tables.
     touched = [r[0] for r in batch.select("race_year").distinct().collect()]
     batch.unpersist()

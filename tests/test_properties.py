@@ -116,3 +116,22 @@ def test_feed_then_fold_equals_snapshot_history(spark, snapshots):
     for i, frame in enumerate(frames):
         h = spark.createDataFrame(scd2_from_snapshot(h, frame, ["k"], ["v"], utc_midnight(days[i])).collect(), schema)
     assert sorted(map(tuple, folded.collect()), key=repr) == sorted(map(tuple, h.collect()), key=repr)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.dictionaries(st.integers(0, 40), VALUES, max_size=6), min_size=1, max_size=3))
+def test_upserts_equal_a_dictionary_fold(spark, batches):
+    """Each batch replaces matched keys and inserts new ones; nothing is deleted."""
+    import tempfile
+
+    from lakeshift.operators.merge import range_bucket, read_merged, upsert
+
+    path = tempfile.mkdtemp(prefix="lakeshift-upsert-") + "/t"
+    want = {}
+    for batch in batches:
+        upsert(spark, spark.createDataFrame(sorted(batch.items()), "k long, v string"), path, ["k"],
+               bucket=range_bucket("k", 8))
+        want.update(batch)
+    empty = spark.createDataFrame([], "k long, v string")
+    got = sorted(map(tuple, read_merged(spark, path, empty).collect()), key=repr)
+    assert got == sorted(want.items(), key=repr)
