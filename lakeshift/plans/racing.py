@@ -626,7 +626,11 @@ def load_all(spark: SparkSession, raw_root: str, wh: Warehouse, drops=DROPS, ful
 
 def standings_by_drop(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Driver standings as they stood after each drop, tagged with the drop date."""
-    df = spark.read.parquet(wh.presentation("driver_standings_by_drop"))
+    path = wh.presentation("driver_standings_by_drop")
+    if table_exists(spark, path):
+        df = spark.read.parquet(path)
+    else:
+        df = _empty_presentation(spark, "driver_standings").withColumn("file_date", F.lit(None).cast("string"))
     return df.select(F.col("file_date").cast("string").alias("file_date"), "race_year", "driver_name",
                      "driver_nationality", "total_points", "wins", "rank")
 

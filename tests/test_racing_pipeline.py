@@ -57,3 +57,6 @@ def test_two_drops(spark, workdir):
     standings = {r["team"]: (r["total_points"], r["wins"], r["rank"])
                  for r in wh.read_presentation(spark, "constructor_standings").collect()}
     assert standings == {"Team": (18 + 15 + 25, 1, 1)}
+    by_drop = racing.standings_by_drop(spark, wh)
+    assert sorted(r[0] for r in by_drop.select("file_date").distinct().collect()) == ["2021-03-21", "2021-03-28"]
+    assert racing.standings_by_drop(spark, racing.Warehouse(f"{workdir}/empty")).count() == 0
