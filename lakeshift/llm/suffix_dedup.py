@@ -22,7 +22,6 @@ from lakeshift.llm.repeats import Keep, Windows, repeated_spans
 from lakeshift.llm.textarrays import Texts, mix, slices
 from lakeshift.session import shared_dir
 
-_ANCHOR = 32
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _GROUP_WINDOWS = 2_000_000
@@ -54,18 +53,20 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def anchored_runs(docs: DataFrame, length: int) -> DataFrame:
     """Runs of neighbouring strings that share their anchor, the short substring of least hash.
 
+    An anchor has a third of the strings' length: shorter ones recur more often where no
+    whole string does, longer ones make more runs.
     Returns ``anchor`` (its hash), ``region`` (hash of all bytes of the run), ``doc_id``,
     ``start`` (byte) and ``strings`` (how many begin in the run).
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    id_type, anchor = docs.schema["doc_id"].dataType.simpleString(), length // 3
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1 << 20):
             texts = Texts(part.column("text"))
-            short = _string_hashes(texts.bytes, _ANCHOR)
+            short = _string_hashes(texts.bytes, anchor)
             if len(texts.bytes) <= length:
                 continue
-            least = _sliding_minimum(short, length - _ANCHOR + 1)
+            least = _sliding_minimum(short, length - anchor + 1)
             turn = np.ones(len(least), dtype=bool)
             turn[1:] = (least[1:] != least[:-1]) | (short[: len(least) - 1] == least[:-1])
             turn[texts.bounds[:-1][texts.bounds[:-1] < len(turn)]] = True
@@ -121,8 +122,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, keep: Keep = Kee
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept``, the bytes left, which may begin or end inside a character.
     """
-    if length < 2 * _ANCHOR:
-        raise ValueError(f"length must be {2 * _ANCHOR} at least")
+    if length < 24:
+        raise ValueError("length must be 24 at least")
     shared_dir(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     marked_runs = _marked_runs(docs.where("doc_id is not null"), length, keep).checkpoint()  # a few bytes a run
