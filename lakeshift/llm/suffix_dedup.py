@@ -88,7 +88,7 @@ def anchored_runs(docs: DataFrame, length: int) -> DataFrame:
 
 def _marked_runs(docs: DataFrame, length: int, keep: Keep) -> DataFrame:
     """Runs that have a copy as a whole, and runs whose strings must be compared one by one, by text."""
-    runs = anchored_runs(docs, length).checkpoint()  # about one row for 200 bytes of text
+    runs = anchored_runs(docs, length)  # a row for each 130 bytes or so: cheaper to find twice than to store
     place = F.struct("doc_id", "start")
     kinds = runs.groupBy("anchor", "region").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("runs")).where("runs > 1")
