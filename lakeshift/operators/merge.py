@@ -265,4 +265,5 @@ def refresh_groups(
     touched = batch if isinstance(batch, list) else _touched(batch, group_col)
     if not touched:
         return
-    replace_partitions(compute(facts.where(F.col(group_col).isin(touched))), path, [group_col])
+    named = F.coalesce(F.col(group_col).isin([g for g in touched if g is not None]), F.lit(False))
+    replace_partitions(compute(facts.where(named | (F.col(group_col).isNull() & F.lit(None in touched)))), path, [group_col])

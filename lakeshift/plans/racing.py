@@ -341,6 +341,47 @@ def lap_time_pace(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def _milliseconds(time: str) -> Column:
+    """A time of the form ``m:ss.mmm`` or ``mm:ss.mmm`` in milliseconds; NULL for any other text."""
+    part = [F.regexp_extract(time, r"^(\d{1,2}):(\d\d)\.(\d{3})$", i).try_cast("int") for i in (1, 2, 3)]
+    return part[0] * 60_000 + part[1] * 1_000 + part[2]
+
+
+def fastest_lap_check(lap_times: DataFrame, results: DataFrame) -> DataFrame:
+    """Per race, the fastest lap among the lap times against the one the results report.
+
+    Ties go to the lowest lap and then driver.  ``agrees`` is NULL if one side is missing.
+    """
+    found = lap_times.where("milliseconds is not null").groupBy("race_id").agg(
+        F.min(F.struct("milliseconds", "lap", "driver_id")).alias("found"))
+    reported = results.withColumn("ms", _milliseconds("fastest_lap_time")).where("ms is not null").groupBy("race_id").agg(
+        F.min(F.struct("ms", F.col("fastest_lap").isNull(), "fastest_lap", "driver_id")).alias("reported"))
+    pairs = [("driver_id", "driver_id"), ("lap", "fastest_lap"), ("milliseconds", "ms")]
+    same = [F.col(f"found.{a}").eqNullSafe(F.col(f"reported.{b}")) for a, b in pairs]
+    both = F.col("found").isNotNull() & F.col("reported").isNotNull()
+    return found.join(reported, "race_id", "full_outer").select(
+        "race_id", F.col("found.driver_id").alias("lap_driver_id"), F.col("found.lap").alias("lap_number"),
+        F.col("found.milliseconds").alias("lap_milliseconds"), F.col("reported.driver_id").alias("reported_driver_id"),
+        F.col("reported.fastest_lap").alias("reported_lap"), F.col("reported.ms").alias("reported_milliseconds"),
+        F.when(both, same[0] & same[1] & same[2]).alias("agrees"))
+
+
+def qualifying_to_race(qualifying: DataFrame, results: DataFrame) -> DataFrame:
+    """Per race and driver: best qualifying time, gap to the fastest, grid, finish and places gained.
+
+    A start from the pit lane (grid 0) gains no places.
+    """
+    best = F.least(*(F.coalesce(_milliseconds(q), F.lit(2**31 - 1)) for q in ("q1", "q2", "q3")))
+    times = qualifying.where("race_id is not null and driver_id is not null").groupBy("race_id", "driver_id").agg(
+        F.nullif(F.min(best), F.lit(2**31 - 1)).alias("best_milliseconds"))
+    fastest = times.groupBy("race_id").agg(F.min("best_milliseconds").alias("fastest"))
+    finish = results.groupBy("race_id", "driver_id").agg(F.max(F.struct("result_id", "grid", "position")).alias("result"))
+    grid, position = F.col("result.grid"), F.col("result.position")
+    return times.join(fastest, "race_id").join(finish, ["race_id", "driver_id"], "left").select(
+        "race_id", "driver_id", "best_milliseconds", (F.col("best_milliseconds") - F.col("fastest")).alias("gap_milliseconds"),
+        grid.alias("grid"), position.alias("position"), F.when(grid != 0, grid - position).alias("places_gained"))
+
+
 def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Per race, driver and stint: laps timed and mean lap time (ms).
 
@@ -475,22 +516,31 @@ def _now() -> Column:
     return F.timestamp_seconds(F.lit(dt.datetime.now(dt.timezone.utc).timestamp()))
 
 
-def _merge_fact(spark, wh: Warehouse, table: str, rows: DataFrame, keys: list[str], report: LoadReport,
+def _start_afresh(spark: SparkSession, wh: Warehouse) -> None:
+    """Empty every fact and presentation table, so that a table whose load fails keeps no old rows."""
+    for table in ("results", "pit_stops", "lap_times", "qualifying"):
+        write_table(_empty_clean(spark, table).withColumn(BUCKET, F.lit(0)), wh.clean(table), [BUCKET])
+    for table in ("race_results", "calculated_race_results"):
+        write_table(_empty_presentation(spark, table).withColumn(BUCKET, F.lit(0)), wh.presentation(table), [BUCKET])
+    for table in ("driver_standings", "constructor_standings"):
+        write_table(_empty_presentation(spark, table), wh.presentation(table), ["race_year"])
+    by_drop = _empty_presentation(spark, "driver_standings").withColumn("file_date", F.lit(""))
+    write_table(by_drop, wh.presentation("driver_standings_by_drop"), ["file_date"])
+
+
+def _merge_fact(spark, wh: Warehouse, table: str, raw: DataFrame, cleaner, keys: list[str], report: LoadReport,
                 full_refresh: bool) -> None:
     obs = Observation(f"{table}_null_keys")
     null_cond = F.lit(False)
     for k in keys:
         null_cond = null_cond | F.col(k).isNull()
-    observed = rows.observe(obs, F.count_if(null_cond).alias("n"))
-    kept = drop_null_keys(observed, keys)
+    # Counted as delivered, before repeats collapse.
+    kept = cleaner(drop_null_keys(raw.observe(obs, F.count_if(null_cond).alias("n")), keys))
     if full_refresh:
         upsert(spark, kept, wh.clean(table), keys, bucket=wh.bucket(table), replace=True)
     else:
         upsert(spark, kept, wh.clean(table), keys, bucket=wh.bucket(table))
-    try:
-        report.null_key_rows[table] = int(obs.get.get("n", 0) or 0)
-    except Exception:
-        report.null_key_rows[table] = 0
+    report.null_key_rows[table] = int(obs.get["n"])
 
 
 _DIMENSIONS = {
@@ -526,6 +576,8 @@ def load_clean(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str
     def path(feed: str) -> str:
         return dated_path(raw_root, file_date, FEEDS[feed], layout)
 
+    if full_refresh:
+        _start_afresh(spark, wh)
     for table in _DIMENSIONS:
         ingest_dimension(spark, raw_root, wh, table, file_date, as_of, layout)
 
@@ -535,19 +587,18 @@ def load_clean(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str
            replace=full_refresh)
 
     facts = {
-        "pit_stops": (lambda: clean_pit_stops(read_json(spark, path("pit_stops"), PIT_STOPS_SCHEMA, multiline=True,
-                                                        recursive=True), as_of), ["race_id", "driver_id", "stop"]),
-        "lap_times": (lambda: clean_lap_times(read_csv(spark, path("lap_times"), LAP_TIMES_SCHEMA, header=False,
-                                                       recursive=True), as_of), ["race_id", "driver_id", "lap"]),
-        "qualifying": (lambda: clean_qualifying(read_json(spark, path("qualifying"), QUALIFYING_SCHEMA,
-                                                          multiline=qualifying_multiline, recursive=True), as_of),
-                       ["qualify_id"]),
+        "pit_stops": (lambda: read_json(spark, path("pit_stops"), PIT_STOPS_SCHEMA, multiline=True, recursive=True),
+                      clean_pit_stops, ["race_id", "driver_id", "stop"]),
+        "lap_times": (lambda: read_csv(spark, path("lap_times"), LAP_TIMES_SCHEMA, header=False, recursive=True),
+                      clean_lap_times, ["race_id", "driver_id", "lap"]),
+        "qualifying": (lambda: read_json(spark, path("qualifying"), QUALIFYING_SCHEMA, multiline=qualifying_multiline,
+                                         recursive=True), clean_qualifying, ["qualify_id"]),
     }
     # Each fact table loads on its own: a drop whose feed breaks its key promise
     # fails that table (reported, raised at the end of the drop), not the others.
-    for table, (rows, keys) in facts.items():
+    for table, (read, cleaner, keys) in facts.items():
         try:
-            _merge_fact(spark, wh, table, rows(), keys, report, full_refresh)
+            _merge_fact(spark, wh, table, read(), lambda raw: cleaner(raw, as_of), keys, report, full_refresh)
         except DuplicateKeyError as e:
             report.errors[table] = str(e)
     report.layers += ("clean",)
@@ -564,6 +615,9 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
 
     batch = race_results_rows(results, races, circuits, drivers, constructors).persist(StorageLevel.MEMORY_AND_DISK)
     rr_path = wh.presentation("race_results")
+    # Seasons this drop touches: its own, and those that its races were stored under before.
+    stored = wh.read_presentation(spark, "race_results").join(batch.select("race_id"), "race_id", "left_semi")
+    touched = [r[0] for r in batch.select("race_year").union(stored.select("race_year")).distinct().collect()]
     upsert(spark, batch, rr_path, ["result_id", "race_id"], bucket=wh.bucket("race_results"),
            replace=full_refresh)
 
@@ -578,8 +632,6 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
                        as_of, batch_col="file_date", bucket=wh.bucket("calculated_race_results"))
 
     all_results = wh.read_presentation(spark, "race_results")
-    # Seasons this drop touched: a handful of values, collected once for both tables.
-    touched = [r[0] for r in batch.select("race_year").distinct().collect()]
     batch.unpersist()
     refresh_groups(spark, wh.presentation("driver_standings"), all_results, touched, "race_year",
                    driver_standings_rows, full=full_refresh)

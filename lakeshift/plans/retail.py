@@ -138,6 +138,20 @@ def history(valid: DataFrame, feed: Feed) -> DataFrame:
                          segment=F.to_date("file_time"))
 
 
+def latest(raw: DataFrame, feed: Feed, before: Column | None = None) -> DataFrame:
+    """The current row of every key, or the one valid at an instant: one aggregate, no history.
+
+    ``first_at`` is when the key first arrived.
+    Equals the open versions of ``feed_history``; repeats need no removal here.
+    """
+    arrived = raw if before is None else raw.where(F.col("file_time") <= before)
+    filled = fill_defaults(arrived, feed.defaults) if feed.defaults else arrived
+    filled = filled.withColumns({c: date_with_sentinel(c) for c in feed.date_defaults}) if feed.date_defaults else filled
+    return valid_rows(filled, feed).groupBy(feed.key).agg(
+        F.max(F.struct(*SEQUENCE, *feed.tracked)).alias("row"), F.min("file_time").alias("first_at")).select(
+        feed.key, *(F.col(f"row.{c}") for c in feed.tracked), "first_at")
+
+
 def feed_history(raw: DataFrame, feed: Feed) -> DataFrame:
     """Clean, check and fold a whole feed in one batch."""
     return history(valid_rows(clean(raw, feed), feed), feed)
@@ -241,12 +255,12 @@ def retail_quality_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def current_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The open version of every valid customer."""
-    return current_rows(batch_history(spark, sf_dir, "customers")).select(*CUSTOMERS.columns)
+    return latest(read_feed(spark, sf_dir, CUSTOMERS), CUSTOMERS).select(*CUSTOMERS.columns)
 
 
 def orders_status_as_of(spark: SparkSession, sf_dir: str, instant: str = STATUS_AS_OF) -> DataFrame:
     """Each order's customer, date and status as they stood at ``instant`` (UTC)."""
-    return rows_as_of(batch_history(spark, sf_dir, "orders"), utc_instant(instant)).select(*ORDERS.columns)
+    return latest(read_feed(spark, sf_dir, ORDERS), ORDERS, utc_instant(instant)).select(*ORDERS.columns)
 
 
 def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -257,19 +271,90 @@ def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 def customer_sales_summary(spark: SparkSession, sf_dir: str, as_of: Column | None = None) -> DataFrame:
     """Refresh the stored customer sales summary from the current histories."""
-    h = {n: current_rows(batch_history(spark, sf_dir, n)) for n in ("customers", "orders", "order_items")}
+    h = {n: latest(read_feed(spark, sf_dir, FEEDS[n]), FEEDS[n]) for n in ("customers", "orders", "order_items")}
     df = customer_sales(h["customers"], h["orders"], h["order_items"], as_of if as_of is not None else _now())
     return _stored(spark, df, "customer_sales_summary")
 
 
 def product_sales_summary(spark: SparkSession, sf_dir: str, as_of: Column | None = None) -> DataFrame:
     """Refresh the stored product sales summary from the current histories."""
-    products = current_rows(batch_history(spark, sf_dir, "products"))
-    items = current_rows(batch_history(spark, sf_dir, "order_items"))
+    products, items = (latest(read_feed(spark, sf_dir, f), f) for f in (PRODUCTS, ORDER_ITEMS))
     return _stored(spark, product_sales(products, items, as_of if as_of is not None else _now()),
                    "product_sales_summary")
 
 
+def _utc_day(instant: str) -> Column:
+    return F.floor(F.unix_seconds(F.col(instant)) / 86_400)
+
+
+def paid_vs_list_price(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product, the amount paid against the list price valid when each line was sold.
+
+    Lines are summed per product and time of sale before they meet the price history, so a
+    product in a tenth of all lines is a few rows there.
+    """
+    items = latest(read_feed(spark, sf_dir, ORDER_ITEMS), ORDER_ITEMS)
+    quantity = F.col("quantity").cast("long")
+    sold = items.groupBy("product_id", "first_at").agg(
+        F.count("*").alias("lines"), F.sum(quantity).alias("units"), F.sum(quantity * F.col("price_per_unit")).alias("paid"))
+    prices = batch_history(spark, sf_dir, "products").select(
+        F.col("product_id").alias("priced_id"), F.col("price").cast("long").alias("price"), START_AT, END_AT)
+    valid = (F.col("product_id") == F.col("priced_id")) & (F.col(START_AT) <= F.col("first_at")) & (
+        F.col(END_AT).isNull() | (F.col(END_AT) > F.col("first_at")))
+    priced = F.col("price").isNotNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(priced, value)), F.lit(0)).cast("long")
+
+    return sold.join(prices, valid, "left").groupBy("product_id").agg(
+        F.sum("lines").alias("lines"), F.coalesce(F.sum(F.when(~priced, F.col("lines"))), F.lit(0)).alias("unpriced_lines"),
+        total(F.col("units")).alias("units_sold"), total(F.col("paid")).alias("amount_paid"),
+        total(F.col("units") * F.col("price")).alias("list_amount")).withColumn(
+        "discount", F.col("list_amount") - F.col("amount_paid"))
+
+
+def _status() -> Column:
+    return F.lower(F.trim("order_status"))
+
+
+def order_milestones(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each order was first reported in each state, and the days delivery took.
+
+    Only versions of the history count, so a report that changes nothing sets no time.
+    """
+    versions = batch_history(spark, sf_dir, "orders")
+    current = F.max_by(F.struct("customer_id", "order_date"), F.struct(F.col(END_AT).isNull(), START_AT))
+    states = ("placed", "shipped", "delivered", "cancelled", "returned")
+    times = [F.min(F.when(_status() == s, F.col(START_AT))).alias(f"{s}_at") for s in states]
+    return versions.groupBy("order_id").agg(current.alias("row"), *times).select(
+        "order_id", "row.customer_id", "row.order_date", *(f"{s}_at" for s in states),
+        (_utc_day("delivered_at") - _utc_day("placed_at")).cast("int").alias("days_to_deliver"))
+
+
+def category_sales_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales per month and product category; cancelled and returned orders are kept apart.
+
+    Lines are summed per order and category before orders are counted.
+    """
+    orders, items, products = (latest(read_feed(spark, sf_dir, f), f) for f in (ORDERS, ORDER_ITEMS, PRODUCTS))
+    lines = items.groupBy("order_id", "product_id").agg(
+        F.sum(F.col("quantity").cast("long")).alias("units"),
+        F.sum(F.col("quantity").cast("long") * F.col("price_per_unit")).alias("amount"))
+    per_order = (lines.join(products.select("product_id", F.lower(F.trim("category")).alias("category")), "product_id")
+                 .groupBy("order_id", "category").agg(F.sum("units").alias("units"), F.sum("amount").alias("amount")))
+    withdrawn = _status().isin("cancelled", "returned")
+    month = F.trunc("order_date", "month").alias("month")
+
+    def total(value: Column, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("long")
+
+    return per_order.join(orders.select("order_id", month, withdrawn.alias("withdrawn")), "order_id").groupBy(
+        "month", "category").agg(
+        F.count_if(~F.col("withdrawn")).alias("orders"), total(F.col("units"), ~F.col("withdrawn")).alias("units_sold"),
+        total(F.col("amount"), ~F.col("withdrawn")).alias("amount_spent"),
+        total(F.col("amount"), F.col("withdrawn")).alias("withdrawn_amount"))
+
+
 def customer_sales_history(spark: SparkSession, sf_dir: str, moments: Sequence[str] | None = None) -> DataFrame:
     """Type 2 history of customer sales summaries across monthly refreshes."""
     moments = list(moments or month_starts())

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.functions.columns import miles_to_km, row_fingerprint, utc_midnight
@@ -37,6 +37,8 @@ from lakeshift.sources.tables import replace_partitions, replace_table, table_ex
 
 #: Keys of the snapshot dimensions.
 KEYS = {"circuits": ["circuit_id"], "constructors": ["constructor_id"], "drivers": ["driver_id"], "races": ["race_id"]}
+#: The drops of the stored dimensions, in order.  A drop without rows is a snapshot too.
+DROPS = ("2021-03-21", "2021-03-28", "2021-04-18")
 #: The latest circuits snapshot, used for lap lengths.
 LATEST_CIRCUITS_DROP = "2021-04-18"
 
@@ -50,24 +52,15 @@ def snapshot(dim: DataFrame, file_date: str) -> DataFrame:
     return dim.where(F.col("file_date") == file_date).drop("file_date").distinct()
 
 
-def snapshot_dates(dim: DataFrame) -> list[str]:
-    """The drop dates present, in order (a handful of values)."""
-    return sorted(r[0] for r in dim.select("file_date").distinct().collect())
-
-
-def _pairs(dim: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _pairs(dim: DataFrame, dates: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Each drop's distinct rows tagged with the pair they take part in.
 
     ``before`` rows carry the date of the next drop as ``file_date``; ``after``
     rows (every drop but the first) carry their own.  Joining the two on key
-    and ``file_date`` compares every consecutive pair at once.  The global
-    window only orders the handful of distinct dates.
+    and ``file_date`` compares every consecutive pair of ``dates`` at once.
     """
-    nxt = (
-        dim.select("file_date").distinct()
-        .withColumn("next_date", F.lead("file_date").over(Window.orderBy("file_date")))
-        .where(F.col("next_date").isNotNull())
-    )
+    dates = sorted(dates)
+    nxt = dim.sparkSession.createDataFrame(list(zip(dates, dates[1:])), "file_date string, next_date string")
     rows = dim.distinct()
     before = rows.join(nxt, "file_date").drop("file_date").withColumnRenamed("next_date", "file_date")
     after = rows.join(nxt.select(F.col("next_date").alias("file_date")), "file_date")
@@ -78,14 +71,13 @@ def _pairs(dim: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def sync_snapshots(spark: SparkSession, dim: DataFrame, keys: Sequence[str], target: str,
-                   dates: Sequence[str] | None = None) -> DataFrame:
+                   dates: Sequence[str] = DROPS) -> DataFrame:
     """Sync a type 1 target with each snapshot in order; returns the final target.
 
     ``updated_on`` is the drop since which the row has been unchanged.  The
     target is created on the first sync; keys absent from a snapshot are
     deleted.
     """
-    dates = list(dates or snapshot_dates(dim))
     tracked = tracked_columns(dim.columns, keys, ["file_date"])
     for d in dates:
         snap = snapshot(dim, d)
@@ -101,19 +93,23 @@ def sync_snapshots(spark: SparkSession, dim: DataFrame, keys: Sequence[str], tar
 
 
 def build_change_feed(spark: SparkSession, dim: DataFrame, keys: Sequence[str], table: str,
-                      dates: Sequence[str] | None = None) -> DataFrame:
+                      dates: Sequence[str] = DROPS) -> DataFrame:
     """Append one version per snapshot to a change table partitioned by version.
 
     Version 0 inserts the first snapshot; version v compares snapshot v+1
     with snapshot v.  Rewriting a version replaces it, so a rerun is safe.
     """
-    dates = list(dates or snapshot_dates(dim))
     tracked = tracked_columns(dim.columns, keys, ["file_date"])
     empty = spark.createDataFrame([], snapshot(dim, dates[0]).schema)
     for v, d in enumerate(dates):
         before = snapshot(dim, dates[v - 1]) if v else empty
         feed = change_feed(before, snapshot(dim, d), keys, tracked, v, utc_midnight(d))
-        replace_partitions(feed, table, ["commit_version"])
+        if table_exists(spark, table) and not spark.read.parquet(table).where(F.col("commit_version") == v).isEmpty():
+            # A rerun: the version's old changes go even if it has none now.
+            others = spark.read.parquet(table).where(F.col("commit_version") != v)
+            replace_table(others.unionByName(feed), table, ["commit_version"])
+        else:
+            replace_partitions(feed, table, ["commit_version"])
     return spark.read.parquet(table).select(
         *keys, *tracked, "change_type", F.col("commit_version").cast("bigint").alias("commit_version"), "commit_timestamp"
     )
@@ -140,9 +136,8 @@ def history_from_feed(spark: SparkSession, feed: DataFrame, keys: Sequence[str],
 
 
 def history_from_snapshots(spark: SparkSession, dim: DataFrame, keys: Sequence[str], table: str,
-                           dates: Sequence[str] | None = None) -> DataFrame:
+                           dates: Sequence[str] = DROPS) -> DataFrame:
     """Apply each snapshot at its drop date 00:00 UTC to a stored type 2 history."""
-    dates = list(dates or snapshot_dates(dim))
     tracked = tracked_columns(dim.columns, keys, ["file_date"])
     for d in dates:
         snap = snapshot(dim, d)
@@ -159,9 +154,9 @@ def history_from_snapshots(spark: SparkSession, dim: DataFrame, keys: Sequence[s
 # -------------------------------------------------------------- pairwise
 
 
-def changed_between(dim: DataFrame, keys: Sequence[str]) -> DataFrame:
+def changed_between(dim: DataFrame, keys: Sequence[str], dates: Sequence[str] = DROPS) -> DataFrame:
     """Rows of each later snapshot that are new or changed against the one before."""
-    before, after = _pairs(dim)
+    before, after = _pairs(dim, dates)
     tracked = tracked_columns(dim.columns, keys, ["file_date"])
     b = before.select("file_date", *keys, *[F.col(c).alias(f"_b_{c}") for c in tracked], F.lit(True).alias("_b"))
     j = after.join(b, ["file_date", *keys], "left")
@@ -169,16 +164,16 @@ def changed_between(dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     return j.where(F.col("_b").isNull() | ~same).select("file_date", *keys, *tracked)
 
 
-def vanished_between(dim: DataFrame, keys: Sequence[str]) -> DataFrame:
+def vanished_between(dim: DataFrame, keys: Sequence[str], dates: Sequence[str] = DROPS) -> DataFrame:
     """Keys of each snapshot that the next one lacks, tagged with the next date."""
-    before, after = _pairs(dim)
+    before, after = _pairs(dim, dates)
     return before.select("file_date", *keys).distinct().join(after.select("file_date", *keys), ["file_date", *keys],
                                                              "left_anti")
 
 
-def diff_counts(dim: DataFrame, keys: Sequence[str]) -> DataFrame:
+def diff_counts(dim: DataFrame, keys: Sequence[str], dates: Sequence[str] = DROPS) -> DataFrame:
     """Inserted, deleted, changed and unchanged keys per consecutive pair."""
-    before, after = _pairs(dim)
+    before, after = _pairs(dim, dates)
     tracked = tracked_columns(dim.columns, keys, ["file_date"])
     b = before.select("file_date", *keys, F.struct(*tracked).alias("_old"))
     a = after.select("file_date", *keys, F.struct(*tracked).alias("_new"))

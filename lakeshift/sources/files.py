@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 #: Layout of dated raw drops: one folder per batch date holding one entry per feed.
 DATED_LAYOUT = "{root}/{file_date}/{feed}"
 
-_CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Spark's writer quotes empty text and leaves NULL blank; with a null mark that no text
+#: holds, both come back as they were.
+_CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\x01"}
 
 
 def dated_path(root: str, file_date: str, feed: str, layout: str = DATED_LAYOUT) -> str:

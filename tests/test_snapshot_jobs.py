@@ -58,7 +58,7 @@ def test_bronze_silver_keeps_every_row(spark, sf):
 def test_reapplying_changes_nothing(spark, sf, workdir):
     dim = S.read_dimension(spark, sf, "drivers")
     keys = S.KEYS["drivers"]
-    last = S.snapshot_dates(dim)[-1]
+    last = S.DROPS[-1]
 
     target = f"{workdir}/scd1"
     first = sorted(map(tuple, S.sync_snapshots(spark, dim, keys, target).collect()), key=repr)
@@ -70,7 +70,7 @@ def test_reapplying_changes_nothing(spark, sf, workdir):
     again = sorted(map(tuple, S.history_from_snapshots(spark, dim, keys, history, [last]).collect()), key=repr)
     assert again == first
     with pytest.raises(ValueError):
-        S.history_from_snapshots(spark, dim, keys, history, [S.snapshot_dates(dim)[0]])
+        S.history_from_snapshots(spark, dim, keys, history, [S.DROPS[0]])
 
     feed = S.build_change_feed(spark, dim, keys, f"{workdir}/changes")
     cols = S.tracked_columns(dim.columns, keys, ["file_date"])
