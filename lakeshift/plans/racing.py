@@ -23,7 +23,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -530,17 +530,16 @@ def _start_afresh(spark: SparkSession, wh: Warehouse) -> None:
 
 def _merge_fact(spark, wh: Warehouse, table: str, raw: DataFrame, cleaner, keys: list[str], report: LoadReport,
                 full_refresh: bool) -> None:
-    obs = Observation(f"{table}_null_keys")
     null_cond = F.lit(False)
     for k in keys:
         null_cond = null_cond | F.col(k).isNull()
-    # Counted as delivered, before repeats collapse.
-    kept = cleaner(drop_null_keys(raw.observe(obs, F.count_if(null_cond).alias("n")), keys))
+    # Counted as delivered, before repeats collapse; an observed metric would be lost for an empty feed.
+    report.null_key_rows[table] = raw.where(null_cond).count()
+    kept = cleaner(drop_null_keys(raw, keys))
     if full_refresh:
         upsert(spark, kept, wh.clean(table), keys, bucket=wh.bucket(table), replace=True)
     else:
         upsert(spark, kept, wh.clean(table), keys, bucket=wh.bucket(table))
-    report.null_key_rows[table] = int(obs.get["n"])
 
 
 _DIMENSIONS = {
