@@ -17,13 +17,13 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from lakeshift.functions.columns import UNKNOWN, date_with_sentinel, fill_defaults, utc_instant
 from lakeshift.plans import sqltext
-from lakeshift.operators.history import END_AT, START_AT, apply_changes, current_rows, rows_as_of
+from lakeshift.operators.history import END_AT, START_AT, apply_changes
 from lakeshift.operators.quality import expect_all_or_drop, failure_counts
 from lakeshift.session import run_dir
 from lakeshift.sources.tables import write_table
@@ -168,24 +168,22 @@ def _line_totals(items: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def customer_sales(customers: DataFrame, orders: DataFrame, items: DataFrame, as_of: Column,
-                   by: Sequence[str] = ()) -> DataFrame:
+def customer_sales(customers: DataFrame, orders: DataFrame, items: DataFrame, as_of: Column) -> DataFrame:
     """Per customer and location: items ordered and amount spent at the price paid.
 
     Lines are summed per order before the join and per customer after it, so
     a hot order or customer is combined on the mappers, not in one task.
     Every order status counts; customers without lines are absent.
     """
-    by = list(by)
-    per_order = _line_totals(items, [*by, "order_id"])
+    per_order = _line_totals(items, ["order_id"])
     per_customer = (
-        per_order.join(orders.select(*by, "order_id", "customer_id"), [*by, "order_id"])
-        .groupBy(*by, "customer_id")
+        per_order.join(orders.select("order_id", "customer_id"), "order_id")
+        .groupBy("customer_id")
         .agg(F.sum("total_items_ordered").alias("total_items_ordered"),
              F.sum("total_amount_spent").alias("total_amount_spent"))
     )
-    return per_customer.join(customers.select(*by, "customer_id", "location"), [*by, "customer_id"]).select(
-        *by, "customer_id", "location", "total_items_ordered", "total_amount_spent", as_of.alias("data_timestamp")
+    return per_customer.join(customers.select("customer_id", "location"), "customer_id").select(
+        "customer_id", "location", "total_items_ordered", "total_amount_spent", as_of.alias("data_timestamp")
     )
 
 
@@ -203,28 +201,51 @@ def product_sales(products: DataFrame, items: DataFrame, as_of: Column) -> DataF
     )
 
 
-def versions_at(history_df: DataFrame, moments: Sequence[str], name: str = "refresh_at") -> DataFrame:
-    """Each version repeated for every refresh moment at which it was valid.
+def _valid_moments(history_df: DataFrame, moments: Column) -> DataFrame:
+    """Versions valid at some moment, as the range ``first`` (inclusive) to ``last`` (exclusive) in ``moments``."""
+    def earlier(bound: str) -> Column:
+        return F.size(F.filter(moments, lambda t: t < F.col(bound)))
 
-    The moments are a short fixed list; each version expands only to the
-    moments inside its own interval (a generator, not a join).
-    """
-    instants = F.array(*[utc_instant(m) for m in moments])
-    start, end = F.col(START_AT), F.col(END_AT)
-    valid = F.filter(instants, lambda t: (t >= start) & (end.isNull() | (t < end)))
-    return history_df.withColumn(name, F.explode(valid))
+    last = F.when(F.col(END_AT).isNull(), F.size(moments)).otherwise(earlier(END_AT))
+    return history_df.withColumns({"first": earlier(START_AT), "last": last}).where("first < last")
+
+
+def _both_valid(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join on a key where the ranges of moments meet; the result has the common range."""
+    right = right.withColumnsRenamed({"first": "_first", "last": "_last"})
+    return left.join(right, key).withColumns(
+        {"first": F.greatest("first", "_first"), "last": F.least("last", "_last")}).where("first < last").drop("_first", "_last")
 
 
 def customer_sales_versions(customers: DataFrame, orders: DataFrame, items: DataFrame,
                             moments: Sequence[str]) -> DataFrame:
-    """Type 2 history of each customer's summary across refresh moments."""
-    at = "refresh_at"
-    summary = customer_sales(
-        versions_at(customers, moments, at), versions_at(orders, moments, at), versions_at(items, moments, at),
-        F.lit(None).cast("timestamp"), by=[at],
-    ).drop("data_timestamp")
-    tracked = ["location", "total_items_ordered", "total_amount_spent"]
-    return apply_changes(summary, ["customer_id"], [at], tracked)
+    """Type 2 history of each customer's summary across refresh moments.
+
+    Each line enters its customer's totals at one moment and may leave them at a later one.
+    Running sums of those entries give the totals, so no version is repeated for each moment.
+    """
+    at = F.array(*[utc_instant(m) for m in sorted(moments)])
+    span, totals = ["first", "last"], ["total_items_ordered", "total_amount_spent"]
+    sums = [F.sum(c).alias(c) for c in totals]
+    per_order = _line_totals(_valid_moments(items, at), ["order_id", *span])
+    per_customer = _both_valid(per_order, _valid_moments(orders, at).select("order_id", "customer_id", *span),
+                               "order_id").groupBy("customer_id", *span).agg(*sums)
+    sold = _both_valid(per_customer, _valid_moments(customers, at).select("customer_id", "location", *span), "customer_id")
+
+    def entry(moment: str, sign: int) -> Column:
+        place = F.struct("location") if sign > 0 else F.lit(None).cast("struct<location:string>")
+        return F.struct(F.col(moment).alias("moment"), F.lit(sign).alias("entries"), place.alias("place"),
+                        *((F.col(c) * sign).alias(c) for c in totals))
+
+    entries = sold.select("customer_id", F.inline(F.array(entry("first", 1), entry("last", -1)))).where(
+        F.col("moment") < F.size(at))
+    changes = entries.groupBy("customer_id", "moment").agg(F.sum("entries").alias("entries"), F.max("place").alias("place"), *sums)
+    so_far = Window.partitionBy("customer_id").orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = changes.select(
+        "customer_id", F.get(at, F.col("moment")).alias("refresh_at"), F.sum("entries").over(so_far).alias("entries"),
+        F.last("place", ignorenulls=True).over(so_far)["location"].alias("location"),
+        *(F.sum(c).over(so_far).alias(c) for c in totals)).where("entries > 0")
+    return apply_changes(summary, ["customer_id"], ["refresh_at"], ["location", *totals])
 
 
 # ------------------------------------------------------ batch query entry points

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from lakeshift.operators.history import current_rows
 from lakeshift.operators.merge import refresh_groups
 from lakeshift.plans import racing, retail, snapshots
 from lakeshift.sources.files import read_csv, read_csv_untyped
@@ -63,7 +64,7 @@ def test_latest_rows_equal_the_open_history(spark, sf):
     for feed in retail.FEEDS.values():
         raw = retail.read_feed(spark, sf, feed)
         latest = retail.latest(raw, feed).select(*feed.columns)
-        still_open = retail.current_rows(retail.feed_history(raw, feed)).select(*feed.columns)
+        still_open = current_rows(retail.feed_history(raw, feed)).select(*feed.columns)
         assert latest.exceptAll(still_open).count() == still_open.exceptAll(latest).count() == 0
 
 

@@ -1,5 +1,6 @@
 """Plan checks: filters reach the scan, columns are pruned, no Python UDF or Cartesian product."""
 
+from lakeshift.operators.history import current_rows
 from lakeshift.plans import racing, retail, snapshots
 
 
@@ -22,7 +23,7 @@ def test_jobs_stay_in_the_jvm(spark, sf):
 
 
 def test_summary_aggregates_before_joining(spark, sf):
-    text = plan(retail.product_sales(retail.current_rows(retail.batch_history(spark, sf, "products")),
-                                     retail.current_rows(retail.batch_history(spark, sf, "order_items")),
+    text = plan(retail.product_sales(current_rows(retail.batch_history(spark, sf, "products")),
+                                     current_rows(retail.batch_history(spark, sf, "order_items")),
                                      retail.F.current_timestamp()))
     assert text.count("HashAggregate") >= 2
