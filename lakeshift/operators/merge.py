@@ -41,19 +41,21 @@ def range_bucket(col: str, width: int) -> Column:
     return F.floor(F.col(col) / F.lit(width)).cast("long")
 
 
-def read_merged(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame:
-    """Read a merged table without its bucket column.
+def read_merged(spark: SparkSession, path: str, empty: DataFrame | None = None,
+                partitions: list[int] | None = None) -> DataFrame:
+    """Read a merged table, or some of its partitions, without its bucket column.
 
     A table never created (its first load was empty) reads as ``empty`` when
     given: a partitioned write of no rows leaves no file to carry a schema.
     """
     if empty is not None and not table_exists(spark, path):
         return empty
-    return spark.read.parquet(path).drop(BUCKET)
+    stored = spark.read.parquet(path)
+    return (stored if partitions is None else stored.where(F.col(BUCKET).isin(partitions))).drop(BUCKET)
 
 
 def _touched(df: DataFrame, col: str) -> list:
-    # Only partition values come to the driver, never keys: at most n_buckets values.
+    # Only partition values come to the driver, never keys.
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
@@ -82,14 +84,14 @@ def upsert(
     bucket: Column | None = None,
     check_unique: bool = True,
     replace: bool = False,
-) -> None:
+) -> list[int]:
     """Replace stored rows that match a source key, insert the others, delete nothing.
 
     A matched row takes the source's values, NULLs included.  The table is
     created on first load; ``replace`` starts it afresh from the source.  Two
     different source rows with one key are an error.  ``bucket`` (default: a
     hash bucket of the first key) must be computed from key columns, so the
-    key determines the partition.
+    key determines the partition.  Returns the partitions that hold source rows.
     """
     bucket = bucket if bucket is not None else key_bucket(keys[:1], DEFAULT_BUCKETS)
     src = source.withColumn(BUCKET, bucket).persist(StorageLevel.MEMORY_AND_DISK)
@@ -101,12 +103,13 @@ def upsert(
         if replace or not table_exists(spark, path):
             if touched or replace:
                 write_table(src, path, [BUCKET])
-            return
+            return touched
         if not touched:
-            return
+            return touched
         stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
         kept = stored.join(src.select(*keys), list(keys), "left_anti").select(*src.columns)
         replace_partitions(kept.unionByName(src), path, [BUCKET])
+        return touched
     finally:
         src.unpersist()
 

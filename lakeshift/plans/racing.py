@@ -426,12 +426,16 @@ def seasons_touched(results: DataFrame, races: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadReport:
-    """What one drop load did: rows dropped for a NULL key, and tables that failed."""
+    """What one drop load did: rows dropped for a NULL key, and tables that failed.
+
+    ``result_partitions`` are those of the clean results that hold the drop; None if they weren't loaded.
+    """
 
     file_date: str
     null_key_rows: dict[str, int] = field(default_factory=dict)
     layers: tuple[str, ...] = ()
     errors: dict[str, str] = field(default_factory=dict)
+    result_partitions: list[int] | None = None
 
 
 class LoadError(RuntimeError):
@@ -448,12 +452,13 @@ class Warehouse:
 
     Race-keyed tables are partitioned by ranges of ``race_id`` and qualifying
     by ranges of ``qualify_id``: ids grow with time, so a drop adds new
-    partitions and rewrites only the few old ones it corrects.
+    partitions and rewrites only the few old ones it corrects.  A full partition
+    holds about 5 million laps or 80,000 results.
     """
 
     root: str
-    races_per_partition: int = 64
-    qualify_ids_per_partition: int = 2048
+    races_per_partition: int = 4096
+    qualify_ids_per_partition: int = 20 * 4096
 
     def bucket(self, table: str) -> Column:
         if table == "qualifying":
@@ -466,11 +471,13 @@ class Warehouse:
     def presentation(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/presentation/{table}"
 
-    def read_clean(self, spark: SparkSession, table: str) -> DataFrame:
-        return read_merged(spark, self.clean(table), _empty_clean(spark, table))
+    def read_clean(self, spark: SparkSession, table: str, partitions: list[int] | None = None) -> DataFrame:
+        path = self.clean(table)
+        return read_merged(spark, path, None if table_exists(spark, path) else _empty_clean(spark, table), partitions)
 
-    def read_presentation(self, spark: SparkSession, table: str) -> DataFrame:
-        df = read_merged(spark, self.presentation(table), _empty_presentation(spark, table))
+    def read_presentation(self, spark: SparkSession, table: str, partitions: list[int] | None = None) -> DataFrame:
+        path = self.presentation(table)
+        df = read_merged(spark, path, None if table_exists(spark, path) else _empty_presentation(spark, table), partitions)
         order = STANDINGS_COLUMNS.get(table)
         return df.select(*order) if order else df
 
@@ -582,8 +589,8 @@ def load_clean(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str
 
     results = clean_results(drop_null_keys(read_json(spark, path("results"), RESULTS_SCHEMA),
                                            ["result_id", "race_id", "driver_id"]), file_date, as_of)
-    upsert(spark, results, wh.clean("results"), ["result_id", "race_id"], bucket=wh.bucket("results"),
-           replace=full_refresh)
+    report.result_partitions = upsert(spark, results, wh.clean("results"), ["result_id", "race_id"],
+                                      bucket=wh.bucket("results"), replace=full_refresh)
 
     facts = {
         "pit_stops": (lambda: read_json(spark, path("pit_stops"), PIT_STOPS_SCHEMA, multiline=True, recursive=True),
@@ -608,14 +615,16 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
                       full_refresh: bool = False, report: LoadReport | None = None) -> LoadReport:
     """Refresh the four presentation tables from the drop's clean rows."""
     report = report or LoadReport(file_date)
-    results = wh.read_clean(spark, "results").where(F.col("file_date") == file_date)
+    # Results and race results share their partitions, so both are read only where this drop has rows.
+    touched_parts = report.result_partitions
+    results = wh.read_clean(spark, "results", touched_parts).where(F.col("file_date") == file_date)
     races, circuits = wh.read_clean(spark, "races"), wh.read_clean(spark, "circuits")
     drivers, constructors = wh.read_clean(spark, "drivers"), wh.read_clean(spark, "constructors")
 
     batch = race_results_rows(results, races, circuits, drivers, constructors).persist(StorageLevel.MEMORY_AND_DISK)
     rr_path = wh.presentation("race_results")
     # Seasons this drop touches: its own, and those that its races were stored under before.
-    stored = wh.read_presentation(spark, "race_results").join(batch.select("race_id"), "race_id", "left_semi")
+    stored = wh.read_presentation(spark, "race_results", touched_parts).join(batch.select("race_id"), "race_id", "left_semi")
     touched = [r[0] for r in batch.select("race_year").union(stored.select("race_year")).distinct().collect()]
     upsert(spark, batch, rr_path, ["result_id", "race_id"], bucket=wh.bucket("race_results"),
            replace=full_refresh)
@@ -686,10 +695,6 @@ def standings_by_drop(spark: SparkSession, wh: Warehouse) -> DataFrame:
                      "driver_nationality", "total_points", "wins", "rank")
 
 
-def has_tables(spark: SparkSession, wh: Warehouse) -> bool:
-    return table_exists(spark, wh.clean("results"))
-
-
 # ------------------------------------------------- queries over the tables
 
 

@@ -8,7 +8,6 @@ from lakeshift.sources.files import (
     stream_csv,
 )
 from lakeshift.sources.tables import (
-    append_partitions,
     ensure_table,
     read_table,
     replace_partitions,
@@ -19,7 +18,6 @@ from lakeshift.sources.tables import (
 )
 
 __all__ = [
-    "append_partitions",
     "dated_path",
     "ensure_table",
     "read_csv",

@@ -39,9 +39,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.parquet(path)
 
 
+def _by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by table partition, so that a task doesn't write a file to each; large partitions are split."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a table with a full load (the input must not read ``path``)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = (_by_partition(df, partition_by) if partition_by else df).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -59,18 +65,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay."""
     (
-        df.write.mode("overwrite")
+        _by_partition(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Append rows to a partitioned table."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
-
-
 def write_csv_table(df: DataFrame, name: str, path: str, mode: str = "error") -> None:
     """Save a CSV-backed catalog table at ``path``; by default it must not exist yet."""
     (
