@@ -20,7 +20,9 @@ empty warehouse all give the same tables (apart from load timestamps).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,13 +35,16 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
-from lakeshift.functions.columns import parse_timestamp, position_points, struct_concat_name, timestamp_date_text
+from lakeshift.functions.columns import parse_timestamp, position_points, struct_concat_name, timestamp_date_text, utc_midnight
 from lakeshift.operators.analytics import dominance, dominance_by_eras, ranked_dominance, standings, yearly_trend
 from lakeshift.operators.dedup import DuplicateKeyError, drop_null_keys, keep_greatest
 from lakeshift.operators.history import apply_changes
 from lakeshift.plans import sqltext
+from lakeshift.plans.snapshots import apply_snapshot, snapshot
+from lakeshift.session import run_dir
 from lakeshift.operators.merge import (
     BUCKET,
     range_bucket,
@@ -49,6 +54,7 @@ from lakeshift.operators.merge import (
     upsert_columns,
 )
 from lakeshift.sources.files import DATED_LAYOUT, dated_path, read_csv, read_json
+from lakeshift.sources.histories import StoredHistory
 from lakeshift.sources.tables import replace_partitions, table_exists, write_table
 
 #: The dated drops of the racing feeds, in load order.
@@ -110,6 +116,8 @@ FEEDS = {
 }
 CLEAN_TABLES = tuple(FEEDS)
 PRESENTATION_TABLES = ("race_results", "calculated_race_results", "driver_standings", "constructor_standings")
+#: What the load audit counts.
+AUDIT_COUNTS = ("delivered", "null_key", "distinct_rows", "written", "stored")
 #: Column order of the standings tables (stored partitioned by season, which moves it last).
 STANDINGS_COLUMNS = {
     "driver_standings": ["race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"],
@@ -187,11 +195,12 @@ def clean_lap_times(raw: DataFrame, as_of: Column) -> DataFrame:
 
 
 def clean_qualifying(raw: DataFrame, as_of: Column) -> DataFrame:
-    """Distinct qualifying rows; session times stay text exactly as delivered."""
-    return raw.select(
+    """One row per ``qualify_id``, the greatest by its other columns; session times stay text exactly as delivered."""
+    rows = raw.select(
         "qualify_id", "race_id", "driver_id", "constructor_id", F.col("car_number").alias("number"),
         F.col("qual_position").alias("position"), "q1", "q2", "q3",
-    ).distinct().withColumn("ingestion_timestamp", as_of)
+    )
+    return keep_greatest(rows, ["qualify_id"], []).withColumn("ingestion_timestamp", as_of)
 
 
 # ------------------------------------------------------------- presentation
@@ -317,6 +326,43 @@ def dominance_report_sql(spark: SparkSession, calc: DataFrame, entity: str, min_
     return spark.sql(text, args={"min_rows": min_rows, "first_year": years[0], "last_year": years[1]})
 
 
+#: The championship report over the published view.
+CHAMPIONSHIP_REPORT_SQL = """
+SELECT race_year, round, driver_name, driver_nationality, total_points, wins,
+       CAST(rank() OVER (PARTITION BY race_year, round ORDER BY total_points DESC NULLS LAST, wins DESC) AS INT) AS rank,
+       max(total_points) OVER (PARTITION BY race_year, round) - total_points AS points_behind
+FROM {view}"""
+
+
+def running_points(race_results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each driver's points and wins of the season after every round, from the driver's first round on.
+
+    A race's round is the one of the latest ``races`` snapshot that has it.  An unknown round
+    comes before all others.
+    """
+    rounds = races.groupBy("race_id").agg(F.max(F.struct("file_date", "round_no"))["round_no"].alias("round"))
+    place = F.coalesce(F.col("round").cast("long"), F.lit(-(2**40)))
+    driver = ["race_year", "driver_name", "driver_nationality"]
+    scored = race_results.join(rounds, "race_id", "left").withColumn("place", place).groupBy(*driver, "round", "place").agg(
+        F.sum(F.col("points").cast("long")).alias("points"), F.count_if(F.col("position") == 1).alias("wins"))
+    by_round = Window.partitionBy(*driver).orderBy("place")
+    so_far = by_round.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = scored.select(*driver, "place", F.sum("points").over(so_far).alias("total_points"),
+                           F.sum("wins").over(so_far).alias("wins"), F.lead("place").over(by_round).alias("until"))
+    # A driver's totals stand until the next round with a result of the driver.
+    held = scored.select(F.col("race_year").alias("year"), "round", F.col("place").alias("at")).distinct()
+    stands = F.col("race_year").eqNullSafe(F.col("year")) & (F.col("at") >= F.col("place")) & (
+        F.col("until").isNull() | (F.col("at") < F.col("until")))
+    return totals.join(held, stands).select("race_year", "round", "driver_name", "driver_nationality", "total_points", "wins")
+
+
+def championship_progress(spark: SparkSession, race_results: DataFrame, races: DataFrame,
+                          view: str = "championship_progress") -> DataFrame:
+    """Championship table after every round, read by SQL from a view that other reports can use too."""
+    running_points(race_results, races).createOrReplaceTempView(view)
+    return spark.sql(CHAMPIONSHIP_REPORT_SQL.format(view=view))
+
+
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Per race and driver: pit stops made, total and longest stop time (ms)."""
     return pit_stops.groupBy("race_id", "driver_id").agg(
@@ -426,13 +472,14 @@ def seasons_touched(results: DataFrame, races: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadReport:
-    """What one drop load did: rows dropped for a NULL key, and tables that failed.
+    """What one drop load did: rows dropped for a NULL key or a shared qualifying id, and tables that failed.
 
     ``result_partitions`` are those of the clean results that hold the drop; None if they weren't loaded.
     """
 
     file_date: str
     null_key_rows: dict[str, int] = field(default_factory=dict)
+    passed_over: dict[str, int] = field(default_factory=dict)
     layers: tuple[str, ...] = ()
     errors: dict[str, str] = field(default_factory=dict)
     result_partitions: list[int] | None = None
@@ -523,6 +570,14 @@ def _now() -> Column:
     return F.timestamp_seconds(F.lit(dt.datetime.now(dt.timezone.utc).timestamp()))
 
 
+def _ensure_scored_results(spark: SparkSession, wh: Warehouse) -> None:
+    """Create a missing table of scored finishes empty, with its columns and types."""
+    path = wh.presentation("calculated_race_results")
+    if not table_exists(spark, path):
+        # An empty partitioned write leaves no file to hold the schema, so one partition is written by its path.
+        write_table(_empty_presentation(spark, "calculated_race_results"), f"{path}/{BUCKET}=0")
+
+
 def _start_afresh(spark: SparkSession, wh: Warehouse) -> None:
     """Empty every fact and presentation table, so that a table whose load fails keeps no old rows."""
     for table in ("results", "pit_stops", "lap_times", "qualifying"):
@@ -543,6 +598,9 @@ def _merge_fact(spark, wh: Warehouse, table: str, raw: DataFrame, cleaner, keys:
     # Counted as delivered, before repeats collapse; an observed metric would be lost for an empty feed.
     report.null_key_rows[table] = raw.where(null_cond).count()
     kept = cleaner(drop_null_keys(raw, keys))
+    if table == "qualifying":
+        counts = drop_null_keys(raw, keys).distinct().agg(F.count("*") - F.count_distinct(*keys)).first()
+        report.passed_over[table] = counts[0]
     if full_refresh:
         upsert(spark, kept, wh.clean(table), keys, bucket=wh.bucket(table), replace=True)
     else:
@@ -611,6 +669,52 @@ def load_clean(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str
     return report
 
 
+#: Columns that identify a row within a drop; a dimension keeps every distinct row.
+_DROP_KEYS = {
+    "results": ["race_id", "driver_id"], "pit_stops": ["race_id", "driver_id", "stop"],
+    "lap_times": ["race_id", "driver_id", "lap"], "qualifying": ["qualify_id"],
+}
+
+
+def _read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    schema = _RAW_SCHEMAS[table]
+    if table in ("circuits", "races", "lap_times"):
+        return read_csv(spark, path, schema, header=table != "lap_times", recursive=table == "lap_times")
+    return read_json(spark, path, schema, multiline=table == "pit_stops", recursive=table in ("pit_stops", "qualifying"))
+
+
+def audit_drop(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str, layout: str = DATED_LAYOUT) -> None:
+    """Add a drop's row counts per clean table to the stored load audit; call it after the drop's clean load.
+
+    Counts the rows delivered, those refused for a NULL key, the distinct others, the rows
+    the load wrote and the rows stored after it.  Auditing a drop again replaces its counts.
+    """
+    zero, parts = F.lit(0).cast("long"), []
+    for table, feed in FEEDS.items():
+        raw = _read_feed(spark, dated_path(raw_root, file_date, feed, layout), table)
+        keys = _DROP_KEYS.get(table, [])
+        refused = F.lit(False)
+        for k in keys:
+            refused = refused | F.col(k).isNull()
+        rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).withColumn("refused", refused)
+        distinct = F.count_if(~F.col("refused"))
+        parts.append(rows.agg(
+            F.lit(table).alias("table_name"), F.coalesce(F.sum("copies"), zero).alias("delivered"),
+            F.coalesce(F.sum(F.when(F.col("refused"), F.col("copies"))), zero).alias("null_key"),
+            distinct.alias("distinct_rows"), (F.count_distinct(*keys) if keys else distinct).alias("written"),
+            zero.alias("stored")))
+        parts.append(wh.read_clean(spark, table).agg(
+            F.lit(table).alias("table_name"), *(zero.alias(c) for c in AUDIT_COUNTS[:-1]), F.count("*").alias("stored")))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(*(F.sum(c).alias(c) for c in AUDIT_COUNTS))
+    replace_partitions(counts.withColumn("file_date", F.lit(file_date)), wh.presentation("load_audit"), ["file_date"])
+
+
+def load_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The stored row counts of every audited drop and clean table."""
+    return spark.read.parquet(wh.presentation("load_audit")).select(
+        F.date_format("file_date", "yyyy-MM-dd").alias("file_date"), "table_name", *AUDIT_COUNTS)
+
+
 def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of: Column,
                       full_refresh: bool = False, report: LoadReport | None = None) -> LoadReport:
     """Refresh the four presentation tables from the drop's clean rows."""
@@ -636,6 +740,7 @@ def load_presentation(spark: SparkSession, wh: Warehouse, file_date: str, as_of:
                                   BUCKET: wh.bucket("calculated_race_results")})
         write_table(first, calc_path, [BUCKET])
     else:
+        _ensure_scored_results(spark, wh)
         upsert_columns(spark, calc, calc_path, ["driver_id", "race_id"], ["position", "points", "calculated_points"],
                        as_of, batch_col="file_date", bucket=wh.bucket("calculated_race_results"))
 
@@ -724,6 +829,40 @@ def results_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return results_versions(spark.read.parquet(f"{sf_dir}/results.parquet"))
 
 
+#: The stored history of joined race results.
+RACE_HISTORY_SCHEMA = _schema(
+    ("race_year", _I), ("race_name", _S), ("race_date", _S), ("circuit_name", _S), ("driver_name", _S),
+    ("driver_number", _I), ("driver_nationality", _S), ("team", _S), ("grid", _I), ("fastest_lap", _I), ("race_time", _S),
+    ("position", _I), ("points", _I), ("result_id", _L), ("race_id", _L), ("start_at", TimestampType()),
+    ("end_at", TimestampType()),
+)
+
+
+def results_as_of(results: DataFrame, file_date: str) -> DataFrame:
+    """The clean results as they stand once the drops up to ``file_date`` are loaded."""
+    delivered = drop_null_keys(results.where(F.col("file_date") <= file_date), ["result_id", "race_id", "driver_id"])
+    best = keep_greatest(delivered, ["file_date", "race_id", "driver_id"], ["result_id"])
+    return keep_greatest(best, ["result_id", "race_id"], ["file_date"]).select(*_renamed_results(), "file_date")
+
+
+def race_results_history(spark: SparkSession, sf_dir: str, drops: Sequence[str] = DROPS) -> DataFrame:
+    """Type 2 history of the joined race results, so that a corrected or renamed value can be traced.
+
+    After each drop all results stored so far are joined to that drop's dimensions and
+    compared with the open versions; a result whose race, circuit, driver or team has left is closed.
+    """
+    table = {t: spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("results", "races", "circuits", "drivers", "constructors")}
+    history = StoredHistory(run_dir(spark, "race_results_history") + "/history", RACE_HISTORY_SCHEMA, "end_at", ["race_year"])
+    history.create(spark)
+    keys = ["result_id", "race_id"]
+    tracked = [c for c in RACE_HISTORY_SCHEMA.names if c not in (*keys, "start_at", "end_at")]
+    for d in drops:
+        now = utc_midnight(d)
+        dims = {t: clean(snapshot(table[t], d), now) for t, (_, clean, _) in _DIMENSIONS.items()}
+        apply_snapshot(spark, history, race_results_rows(results_as_of(table["results"], d), **dims), keys, tracked, d)
+    return history.rows(spark)
+
+
 # ------------------------------------------------------------- oracle SQL
 # DuckDB SQL over the racing tables stating the two table-level queries.
 
@@ -746,3 +885,25 @@ RESULTS_HISTORY_SQL = sqltext.sequenced_versions(
         FROM (SELECT DISTINCT * FROM results)
         QUALIFY row_number() OVER (PARTITION BY file_date, race_id, driver_id ORDER BY {_RESULT_ORDER}) = 1""",
     ["result_id", "race_id"], ["file_date"], _RESULT_TRACKED, "CAST(file_date AS DATE)")
+
+_HISTORY_COLUMNS = [c for c in RACE_HISTORY_SCHEMA.names if c not in ("result_id", "race_id", "start_at", "end_at")]
+
+RACE_RESULTS_HISTORY_SQL = sqltext.snapshot_versions(
+    f"""(SELECT r.as_of AS file_date, ra.season AS race_year, ra.race_name,
+               CASE WHEN regexp_full_match(ra.start_time, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                         AND try_strptime(ra.start_time, '%H:%M:%S') IS NOT NULL
+                    THEN strftime(ra.race_date, '%Y-%m-%d') END AS race_date,
+               ci.circuit_name, dr.name_parts.forename || ' ' || dr.name_parts.surname AS driver_name,
+               dr.car_number AS driver_number, dr.nationality AS driver_nationality, co.team_name AS team, r.grid,
+               r.fastest_lap, r.race_time, r.finish_position AS position, r.points, r.result_id, r.race_id
+        FROM (SELECT d.as_of, b.*
+              FROM (SELECT DISTINCT file_date AS as_of FROM results) d
+              JOIN (SELECT DISTINCT * FROM results
+                    QUALIFY row_number() OVER (PARTITION BY file_date, race_id, driver_id ORDER BY {_RESULT_ORDER}) = 1) b
+                ON b.file_date <= d.as_of
+              QUALIFY row_number() OVER (PARTITION BY d.as_of, b.result_id, b.race_id ORDER BY b.file_date DESC) = 1) r
+        JOIN (SELECT DISTINCT * FROM races) ra ON ra.file_date = r.as_of AND ra.race_id = r.race_id
+        JOIN (SELECT DISTINCT * FROM circuits) ci ON ci.file_date = r.as_of AND ci.circuit_id = ra.circuit_id
+        JOIN (SELECT DISTINCT * FROM drivers) dr ON dr.file_date = r.as_of AND dr.driver_id = r.driver_id
+        JOIN (SELECT DISTINCT * FROM constructors) co ON co.file_date = r.as_of AND co.constructor_id = r.constructor_id)""",
+    ["result_id", "race_id"], _HISTORY_COLUMNS, "start_at", "end_at")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -284,8 +285,15 @@ def orders_status_as_of(spark: SparkSession, sf_dir: str, instant: str = STATUS_
     return latest(read_feed(spark, sf_dir, ORDERS), ORDERS, utc_instant(instant)).select(*ORDERS.columns)
 
 
-def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = run_dir(spark, label) + "/summary"
+@cache
+def _summary_path(spark: SparkSession, source: str, label: str) -> str:
+    """Where a session keeps the summary of a source."""
+    return run_dir(spark, label) + "/summary"
+
+
+def _stored(spark: SparkSession, df: DataFrame, sf_dir: str, label: str) -> DataFrame:
+    """Overwrite the stored summary, one for each source."""
+    path = _summary_path(spark, sf_dir, label)
     write_table(df, path)
     return spark.read.parquet(path)
 
@@ -294,14 +302,14 @@ def customer_sales_summary(spark: SparkSession, sf_dir: str, as_of: Column | Non
     """Refresh the stored customer sales summary from the current histories."""
     h = {n: latest(read_feed(spark, sf_dir, FEEDS[n]), FEEDS[n]) for n in ("customers", "orders", "order_items")}
     df = customer_sales(h["customers"], h["orders"], h["order_items"], as_of if as_of is not None else _now())
-    return _stored(spark, df, "customer_sales_summary")
+    return _stored(spark, df, sf_dir, "customer_sales_summary")
 
 
 def product_sales_summary(spark: SparkSession, sf_dir: str, as_of: Column | None = None) -> DataFrame:
     """Refresh the stored product sales summary from the current histories."""
     products, items = (latest(read_feed(spark, sf_dir, f), f) for f in (PRODUCTS, ORDER_ITEMS))
     return _stored(spark, product_sales(products, items, as_of if as_of is not None else _now()),
-                   "product_sales_summary")
+                   sf_dir, "product_sales_summary")
 
 
 def _utc_day(instant: str) -> Column:

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshift.functions.columns import miles_to_km, row_fingerprint, utc_midnight
 from lakeshift.operators.compare import same_values, tracked_columns
@@ -33,6 +34,7 @@ from lakeshift.operators.history import (
 from lakeshift.operators.merge import change_feed, scd1_sync
 from lakeshift.plans import sqltext
 from lakeshift.session import run_dir
+from lakeshift.sources.histories import StoredHistory
 from lakeshift.sources.tables import replace_partitions, replace_table, table_exists
 
 #: Keys of the snapshot dimensions.
@@ -118,37 +120,34 @@ def build_change_feed(spark: SparkSession, dim: DataFrame, keys: Sequence[str],
 def history_from_feed(spark: SparkSession, feed: DataFrame, keys: Sequence[str], table: str,
                       columns: Sequence[str]) -> DataFrame:
     """Fold a change feed into a stored type 2 history, applying only newer versions."""
-    schema_cols = [*keys, *columns]
-    if table_exists(spark, table):
-        history = spark.read.parquet(table)
-        after = latest_version(history)
-    else:
-        base = feed.select(*schema_cols).schema
-        history = spark.createDataFrame(
-            [], base.add("insertion_timestamp", "timestamp").add("end_timestamp", "timestamp")
-            .add("commit_version", "long"))
-        after = None
-    replace_table(scd2_from_change_feed(history, feed, keys, columns, after), table)
-    return spark.read.parquet(table)
+    schema = StructType([*feed.select(*keys, *columns).schema.fields]).add("insertion_timestamp", "timestamp").add(
+        "end_timestamp", "timestamp").add("commit_version", "long")
+    history = StoredHistory(table, schema, "end_timestamp")
+    after = latest_version(history.rows(spark))
+    history.save(spark, scd2_from_change_feed(history.open_rows(spark), feed, keys, columns, after))
+    return history.rows(spark)
 
 
 # ------------------------------------------------------------------ type 2
 
 
+def apply_snapshot(spark: SparkSession, history: StoredHistory, snap: DataFrame, keys: Sequence[str],
+                   tracked: Sequence[str], file_date: str) -> None:
+    """Apply one full snapshot to a stored type 2 history at its drop date, 00:00 UTC."""
+    if is_older_than_history(history.rows(spark), utc_midnight(file_date), "start_at", "end_at"):
+        raise ValueError(f"snapshot {file_date} is older than the newest boundary of {history.path}")
+    history.save(spark, scd2_from_snapshot(history.open_rows(spark), snap, keys, tracked, utc_midnight(file_date)))
+
+
 def history_from_snapshots(spark: SparkSession, dim: DataFrame, keys: Sequence[str], table: str,
                            dates: Sequence[str] = DROPS) -> DataFrame:
     """Apply each snapshot at its drop date 00:00 UTC to a stored type 2 history."""
     tracked = tracked_columns(dim.columns, keys, ["file_date"])
+    schema = StructType([*dim.select(*keys, *tracked).schema.fields]).add("start_at", "timestamp").add("end_at", "timestamp")
+    history = StoredHistory(table, schema, "end_at")
     for d in dates:
-        snap = snapshot(dim, d)
-        if table_exists(spark, table):
-            history = spark.read.parquet(table)
-            if is_older_than_history(history, utc_midnight(d), "start_at", "end_at"):
-                raise ValueError(f"snapshot {d} is older than the newest boundary of {table}")
-        else:
-            history = spark.createDataFrame([], snap.schema.add("start_at", "timestamp").add("end_at", "timestamp"))
-        replace_table(scd2_from_snapshot(history, snap, keys, tracked, utc_midnight(d)), table)
-    return spark.read.parquet(table).select(*keys, *tracked, "start_at", "end_at")
+        apply_snapshot(spark, history, snapshot(dim, d), keys, tracked, d)
+    return history.rows(spark)
 
 
 # -------------------------------------------------------------- pairwise

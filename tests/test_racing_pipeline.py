@@ -60,3 +60,44 @@ def test_two_drops(spark, workdir):
     by_drop = racing.standings_by_drop(spark, wh)
     assert sorted(r[0] for r in by_drop.select("file_date").distinct().collect()) == ["2021-03-21", "2021-03-28"]
     assert racing.standings_by_drop(spark, racing.Warehouse(f"{workdir}/empty")).count() == 0
+
+
+def test_an_empty_first_drop_leaves_typed_tables_and_an_audit(spark, workdir):
+    raw, wh = f"{workdir}/raw", racing.Warehouse(f"{workdir}/wh")
+    _drop(raw, "2021-03-21", [], [], [])
+    _drop(raw, "2021-03-28", [_result(1, 10, 7, 1, 25), _result(1, 10, 7, 1, 25), _result(2, 10, 7, 2, 18)], [],
+          [(10, 7, 1), (10, 7, 1), (10, "", 2), (10, "", 2)])
+    for day in ("2021-03-21", "2021-03-28"):
+        racing.load_drop(spark, raw, wh, day, utc_midnight(day))
+        racing.audit_drop(spark, raw, wh, day)
+        if day == "2021-03-21":
+            stored = spark.read.parquet(wh.presentation("calculated_race_results"))
+            assert stored.count() == 0 and dict(stored.dtypes)["updated_date"] == "timestamp"
+    counts = {(r.file_date, r.table_name): tuple(r)[2:] for r in racing.load_audit(spark, wh).collect()}
+    assert len(counts) == 16 and counts["2021-03-21", "results"] == (0, 0, 0, 0, 0)
+    assert counts["2021-03-28", "results"] == (3, 0, 2, 1, 1)
+    assert counts["2021-03-28", "lap_times"] == (4, 2, 1, 1, 1)
+    assert counts["2021-03-28", "races"] == (2, 0, 2, 2, 2)
+
+
+def test_the_greatest_of_rows_with_one_qualifying_id_stays(spark):
+    rows = [(1, 5, 7, 2, 44, None, "1:20.000", None, None), (1, 5, 7, 2, 44, 3, "1:19.000", None, None),
+            (1, 5, 7, 2, 44, 3, "1:19.000", None, None), (2, None, 7, 2, 44, 3, "", None, None)]
+    kept = racing.clean_qualifying(spark.createDataFrame(rows, racing.QUALIFYING_SCHEMA), utc_midnight("2021-03-21")).collect()
+    assert sorted((r.qualify_id, r.position, r.q1) for r in kept) == [(1, 3, "1:19.000"), (2, 3, "")]
+
+
+def test_championship_after_each_round(spark):
+    """Ann leads, misses the second round and shares the lead after it; a race without a round counts from the start."""
+    columns = "race_year int, driver_name string, driver_nationality string, race_id long, position int, points int"
+    results = spark.createDataFrame([
+        (2020, "Ann", "FR", 1, 1, 25), (2020, "Bob", "IT", 1, 2, 18), (2020, "Bob", "IT", 2, 3, 7),
+        (2020, "Cy", None, 2, None, None), (None, "Cy", None, 3, 4, 12)], columns)
+    races = spark.createDataFrame([("a", 1, 9), ("b", 1, 1), ("b", 2, 2), ("b", 3, None)],
+                                  "file_date string, race_id long, round_no int")
+    found = racing.championship_progress(spark, results, races, view="progress_test")
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        (2020, 1, "Ann", "FR", 25, 1, 1, 0), (2020, 1, "Bob", "IT", 18, 0, 2, 7),
+        (2020, 2, "Ann", "FR", 25, 1, 1, 0), (2020, 2, "Bob", "IT", 25, 0, 2, 0),
+        (2020, 2, "Cy", None, None, 0, 3, None), (None, None, "Cy", None, 12, 0, 1, 0)], key=repr)
+    assert spark.table("progress_test").count() == 6

@@ -40,3 +40,9 @@ def test_results_history_and_touched_seasons(spark, data_dir, folder):
     sf_dir = f"{data_dir}/{folder}"
     assert_same(racing.results_history(spark, sf_dir), sf_dir, racing.RESULTS_HISTORY_SQL)
     assert_same(racing.seasons_touched_by_drop(spark, sf_dir), sf_dir, racing.SEASONS_TOUCHED_BY_DROP_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_race_results_history(spark, data_dir, folder):
+    sf_dir = f"{data_dir}/{folder}"
+    assert_same(racing.race_results_history(spark, sf_dir), sf_dir, racing.RACE_RESULTS_HISTORY_SQL)

@@ -1,8 +1,12 @@
 """Change-tracking jobs over the snapshot tables, checked against SQL oracles."""
 
+import glob
+import os
+
 import pytest
 
 from lakeshift.plans import snapshots as S
+from lakeshift.streaming.versions import DropStream, differing_rows
 from tests.oracle import assert_same
 
 CASES = [
@@ -77,3 +81,28 @@ def test_reapplying_changes_nothing(spark, sf, workdir):
     first = sorted(map(tuple, S.history_from_feed(spark, feed, keys, f"{workdir}/fh", cols).collect()), key=repr)
     again = sorted(map(tuple, S.history_from_feed(spark, feed, keys, f"{workdir}/fh", cols).collect()), key=repr)
     assert again == first
+
+
+def test_a_snapshot_writes_closed_rows_once(spark, workdir):
+    dim = spark.createDataFrame([(1, "a", "2021-03-21"), (2, "b", "2021-03-21"), (1, "a", "2021-03-28"), (2, "c", "2021-03-28"),
+                                 (1, "z", "2021-04-18")], "id long, name string, file_date string")
+    S.history_from_snapshots(spark, dim, ["id"], f"{workdir}/history", S.DROPS[:2])
+    closed = {p: os.path.getmtime(p) for p in glob.glob(f"{workdir}/history/closed/*/*.parquet")}
+    assert len(closed) == 1
+    rows = S.history_from_snapshots(spark, dim, ["id"], f"{workdir}/history", S.DROPS[2:]).collect()
+    assert all(os.path.getmtime(p) == t for p, t in closed.items())
+    assert sorted((r.id, r.name, r.start_at.day, r.end_at and r.end_at.day) for r in rows) == [
+        (1, "a", 21, 18), (1, "z", 18, None), (2, "b", 21, 28), (2, "c", 28, 18)]
+
+
+def test_drops_may_arrive_in_any_order(spark, workdir):
+    schema = "id long, name string, file_date string"
+    rows = [(1, "a", "1"), (1, "b", "2"), (1, "b", "3"), (2, "x", "1"), (2, "x", "3"), (2, "x", "3")]
+    stream = DropStream(f"{workdir}/landing", f"{workdir}/store", spark.createDataFrame([], schema).schema, ("id",), "file_date")
+    assert stream.history(spark).count() == 0
+    for day in ("3", "1", "2"):
+        spark.createDataFrame([r for r in rows if r[2] == day], schema).write.parquet(f"{stream.landing}/{day}")
+        stream.run(spark)
+    batch = S.sequenced_history(spark.createDataFrame(rows, schema), ["id"], "file_date")
+    assert differing_rows(stream.history(spark), batch).isEmpty()
+    assert differing_rows(batch.where("id = 1"), batch).count() == 1
