@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,6 @@ from lakeshift.llm.textarrays import Texts, map_texts, slices
 UNKNOWN = "und"
 _BITS = 16
 _SEGMENT = 64
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], dtype=np.uint32)
 
 
@@ -43,7 +41,7 @@ class LanguageModel:
         number of segments for each further language is taken.
         """
         texts, k = Texts(column), len(self.languages)
-        lettered = np.array([t is not None and _LETTER.search(t) is not None for t in column.to_pylist()], dtype=bool)
+        lettered = np.array([any(map(str.isalpha, t or "")) for t in column.to_pylist()], dtype=bool)
         n = -(-np.diff(texts.bounds) // _SEGMENT)
         first = np.concatenate(([0], np.cumsum(n)[:-1]))
         text = np.repeat(np.arange(len(texts)), n)

@@ -128,7 +128,7 @@ def test_languages(spark, nothing):
     rows = [(i, prose(letters, i % 40), lang) for i in range(120) for lang, letters in [("abcdeno"[i % 3] * 2, ["abcdefgh", "efghijkl", "mnopqrab"][i % 3])]]
     learnt = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=100)
     a, b = prose("abcdefgh", 50), prose("mnopqrab", 50)
-    odd = [(0, a), (1, b), (2, a + " " + b), (3, None), (4, ""), (5, "12 !? 7"), (6, b * 20 + a)]
+    odd = [(0, a), (1, b), (2, a + " " + b), (3, None), (4, ""), (5, "12 !? ²½"), (6, b * 20 + a)]
     found = {r.doc_id: r for r in language_id.identify_languages(spark.createDataFrame(odd, "doc_id long, text string"), learnt).collect()}
     assert [found[i].language for i in (0, 1, 3, 4, 5, 6)] == ["aa", "cc", "und", "und", "und", "cc"]
     assert sorted(found[2].languages) == ["aa", "cc"] and 0.4 < found[2].share < 0.6
