@@ -2,9 +2,10 @@
 
 Plain Parquet has no atomic commit, so each table has one writer at a time.
 Tables that are merged are partitioned so that a merge rewrites only the
-partitions its keys touch (dynamic partition overwrite); Spark stages the new
-files and swaps them in at job commit, so a failed job leaves the table as it
-was.
+partitions its keys touch (dynamic partition overwrite).  Spark stages the new
+files and swaps them in at job commit, so a job that fails before its commit
+leaves the table as it was.  One that dies during the commit can leave partitions
+missing: load the drops again with ``full_refresh``.
 """
 
 from __future__ import annotations
