@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshift.functions.columns import miles_to_km, row_fingerprint, utc_midnight
-from lakeshift.operators.compare import same_values, tracked_columns
+from lakeshift.operators.compare import tracked_columns
 from lakeshift.operators.history import (
     apply_changes,
     is_older_than_history,
@@ -31,7 +31,7 @@ from lakeshift.operators.history import (
     scd2_from_change_feed,
     scd2_from_snapshot,
 )
-from lakeshift.operators.merge import change_feed, scd1_sync
+from lakeshift.operators.merge import change_feed, changed_rows, missing_rows, scd1_sync
 from lakeshift.plans import sqltext
 from lakeshift.session import run_dir
 from lakeshift.sources.histories import StoredHistory
@@ -157,17 +157,13 @@ def changed_between(dim: DataFrame, keys: Sequence[str], dates: Sequence[str] =
     """Rows of each later snapshot that are new or changed against the one before."""
     before, after = _pairs(dim, dates)
     tracked = tracked_columns(dim.columns, keys, ["file_date"])
-    b = before.select("file_date", *keys, *[F.col(c).alias(f"_b_{c}") for c in tracked], F.lit(True).alias("_b"))
-    j = after.join(b, ["file_date", *keys], "left")
-    same = same_values([F.col(c) for c in tracked], [F.col(f"_b_{c}") for c in tracked])
-    return j.where(F.col("_b").isNull() | ~same).select("file_date", *keys, *tracked)
+    return changed_rows(after, before, ["file_date", *keys], tracked).select("file_date", *keys, *tracked)
 
 
 def vanished_between(dim: DataFrame, keys: Sequence[str], dates: Sequence[str] = DROPS) -> DataFrame:
     """Keys of each snapshot that the next one lacks, tagged with the next date."""
     before, after = _pairs(dim, dates)
-    return before.select("file_date", *keys).distinct().join(after.select("file_date", *keys), ["file_date", *keys],
-                                                             "left_anti")
+    return missing_rows(before.select("file_date", *keys).distinct(), after, ["file_date", *keys])
 
 
 def diff_counts(dim: DataFrame, keys: Sequence[str], dates: Sequence[str] = DROPS) -> DataFrame:
