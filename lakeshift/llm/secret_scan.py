@@ -28,7 +28,6 @@ _HEX_BYTES = bytes(0x78 if b in b"0123456789abcdef" else 0x20 for b in range(256
 _BASE64 = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
 _BASE64_BYTES = bytes(0x78 if b in _BASE64 else 0x20 for b in range(256))
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-_ESCAPED_RUN = re.compile(r"\S+")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})(?:\\u([Dd][C-Fc-f][0-9A-Fa-f]{2}))?|\\x([0-9A-Fa-f]{2})")
 
@@ -57,15 +56,15 @@ def _matches(text: str, raw: bytes) -> Iterator[tuple[str, int, int]]:
         yield from (("hex", *m.span()) for m in _HEX.finditer(text))
 
 
-def _replaced(layer: Layer, at: int, run: str, pattern: re.Pattern[str], decode: Callable[[re.Match], str]) -> Layer:
-    """``run`` (at ``at`` in the layer) with each escape decoded; an escape's characters share its span."""
+def _replaced(layer: Layer, pattern: re.Pattern[str], decode: Callable[[re.Match], str]) -> Layer:
+    """The whole layer with each escape decoded; an escape's characters share its span."""
     out, spans, done = [], [], 0
-    for m in pattern.finditer(run):
-        out += [run[done : m.start()], new := decode(m)]
-        spans += [(at + i, at + i + 1) for i in range(done, m.start())] + [(at + m.start(), at + m.end())] * len(new)
+    for m in pattern.finditer(layer.text):
+        out += [layer.text[done : m.start()], new := decode(m)]
+        spans += [(i, i + 1) for i in range(done, m.start())] + [m.span()] * len(new)
         done = m.end()
-    spans += [(at + i, at + i + 1) for i in range(done, len(run))]
-    return layer.inner("".join([*out, run[done:]]), spans)
+    spans += [(i, i + 1) for i in range(done, len(layer.text))]
+    return layer.inner("".join([*out, layer.text[done:]]), spans)
 
 
 def _percent(m: re.Match) -> str:
@@ -112,8 +111,7 @@ def _from_base64(layer: Layer, m: re.Match, limit: int) -> Layer | None:
 def _decoded(layer: Layer, raw: bytes, limit: int) -> Iterator[Layer]:
     for mark, pattern, decode in ((b"%", _PERCENT, _percent), (b"\\", _UNICODE, _unicode)):
         if mark in raw and pattern.search(layer.text):
-            yield from (_replaced(layer, m.start(), m[0], pattern, decode)
-                        for m in _ESCAPED_RUN.finditer(layer.text) if pattern.search(m[0]))
+            yield _replaced(layer, pattern, decode)
     if b"x" * 20 in raw.translate(_BASE64_BYTES):
         for m in _BASE64_RUN.finditer(layer.text):
             if (inner := _from_base64(layer, m, limit)) is not None:

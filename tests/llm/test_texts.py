@@ -77,6 +77,13 @@ def test_secrets_in_layers():
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("") == secret_scan.find_secrets("%25%32%35 %25") == []
 
 
+def test_secrets_with_escaped_values():
+    # Made up for the test.
+    escaped = "".join(f"\\u{ord(c):04x}" for c in "hunter2")
+    assert secret_scan.find_secrets(f'"password": "{escaped}" é') == [("assign", 1, 13 + len(escaped), 1)]
+    assert secret_scan.find_secrets("é token = %68%75%6e%74%65%72 %") == [("assign", 2, 28, 1)]
+
+
 def test_secret_table(docs, nothing):
     (found,) = secret_scan.scan_secrets(docs).where(F.size("secrets") > 0).select(F.inline("secrets")).collect()
     assert tuple(found) == ("hex", 0, 3000, 0)  # the text of 3,000 times "b"
