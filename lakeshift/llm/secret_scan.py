@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,24 +29,28 @@ _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 _HEX_BYTES = bytes(0x78 if b in b"0123456789abcdef" else 0x20 for b in range(256))
 _BASE64 = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
 _BASE64_BYTES = bytes(0x78 if b in _BASE64 else 0x20 for b in range(256))
-_BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})(?:\\u([Dd][C-Fc-f][0-9A-Fa-f]{2}))?|\\x([0-9A-Fa-f]{2})")
+_SHORTEST = 12  # "token=abcdef"; 16 characters in base64
+_BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]++(?:[ \t\r]*+\n[ \t]*+[A-Za-z0-9+/_-]++)*+")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_URL_SAFE = str.maketrans("-_", "+/")
+_READABLE = re.compile(rb"[\t\n\r\x20-\x7E]{%d}" % _SHORTEST)
+_PACKED = re.compile(rb"\x1F\x8B\x08|\x78[\x01\x5E\x9C\xDA]|BZh[1-9](?:1AY&SY|\x17rE8P\x90)")
+_PERCENT = re.compile(r"%([0-9A-Fa-f]{2})")
+_UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 
 
 @dataclass
 class Layer:
-    """A text and, for each of its characters, the span of the document it was decoded from."""
+    """A text and where its parts stand in the document.
+
+    Secrets and encodings are plain ASCII, so decoded bytes are read as Latin-1: each
+    byte is one character, and neither other bytes nor a cut can spoil a layer.
+    """
 
     text: str
-    starts: list[int] | range
-    ends: list[int] | range
+    place: Callable[[int, int], tuple[int, int]]
     depth: int
 
-    def inner(self, text: str, spans: list[tuple[int, int]]) -> "Layer":
-        """A layer decoded from this one; ``spans`` are places in this layer's text."""
-        return Layer(text, [self.starts[a] for a, _ in spans], [self.ends[b - 1] for _, b in spans], self.depth + 1)
-
 
 def _matches(text: str, raw: bytes) -> Iterator[tuple[str, int, int]]:
     lower = raw.translate(_LOWER)
@@ -56,66 +62,68 @@ def _matches(text: str, raw: bytes) -> Iterator[tuple[str, int, int]]:
         yield from (("hex", *m.span()) for m in _HEX.finditer(text))
 
 
-def _replaced(layer: Layer, pattern: re.Pattern[str], decode: Callable[[re.Match], str]) -> Layer:
-    """The whole layer with each escape decoded; an escape's characters share its span."""
-    out, spans, done = [], [], 0
-    for m in pattern.finditer(layer.text):
-        out += [layer.text[done : m.start()], new := decode(m)]
-        spans += [(i, i + 1) for i in range(done, m.start())] + [m.span()] * len(new)
-        done = m.end()
-    spans += [(i, i + 1) for i in range(done, len(layer.text))]
-    return layer.inner("".join([*out, layer.text[done:]]), spans)
+def _unescaped(layer: Layer, pattern: re.Pattern[str]) -> Layer:
+    """The whole layer with each escape replaced by its character, which takes the escape's place."""
+    ends = [m.end() for m in pattern.finditer(layer.text)]
+    sizes = [m.end() - m.start() for m in pattern.finditer(layer.text)]
+    at = [end - gone for end, gone in zip(ends, accumulate(size - 1 for size in sizes))]  # where text goes on after each
 
+    def place(a: int, b: int) -> tuple[int, int]:
+        i, j = bisect_right(at, a), bisect_right(at, b)
+        start = a + (ends[i - 1] - at[i - 1] if i else 0)
+        return layer.place(start, b + (ends[j - 1] - at[j - 1] if j else 0))
 
-def _percent(m: re.Match) -> str:
-    return bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")
+    return Layer(pattern.sub(lambda m: chr(int(m[m.lastindex], 16)), layer.text), place, layer.depth + 1)
 
 
-def _unicode(m: re.Match) -> str:
-    units = "".join(m.groups("")) if m[3] is None else "00" + m[3]
-    return bytes.fromhex(units).decode("utf-16-be", "replace")
+def _bytes_of(run: str) -> bytes:
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return binascii.a2b_base64(run + "=" * (-len(run) % 4))
 
 
-def _unpacked(data: bytes, limit: int) -> bytes | None:
-    """``data`` decompressed, up to ``limit`` bytes; None if it isn't compressed."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
-            return zlib.decompressobj(47).decompress(data, limit)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, limit)
-    except (zlib.error, OSError, ValueError):
-        pass
-    return None
+def _from_base64(layer: Layer, m: re.Match) -> Iterator[Layer]:
+    """What a run of base64 lines holds, from whichever of its characters the encoded part begins."""
+    lines = [(x.start(), x[0]) for x in _BASE64_LINE.finditer(layer.text, *m.span())]
+    run = "".join(line for _, line in lines).translate(_URL_SAFE)
+    first = [0, *accumulate(len(line) for _, line in lines)]
 
+    def source(i: int) -> int:
+        k = bisect_right(first, i) - 1
+        return lines[k][0] + i - first[k]
 
-def _from_base64(layer: Layer, m: re.Match, limit: int) -> Layer | None:
-    run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-    run = run[: len(run) - (len(run) % 4 == 1)]
-    try:
-        data, packed = base64.b64decode(run + "=" * (-len(run) % 4)), False
-        while (inner := _unpacked(data, limit)) is not None:
-            data, packed = inner, True
-        text = data.decode()
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    if packed:  # no byte of a compressed layer has a place of its own
-        return layer.inner(text, [m.span()] * len(text))
-    spans, k = [], 0
-    for c in text:
-        n = len(c.encode())
-        spans.append((m.start() + k * 4 // 3, min(m.end(), m.start() + -(-(k + n) * 4 // 3))))
-        k += n
-    return layer.inner(text, spans)
+    for skip in range(4):
+        data = _bytes_of(run[skip:])
+        if not (_READABLE.search(data) or _PACKED.search(data)):
+            continue
+
+        def place(a: int, b: int, skip: int = skip) -> tuple[int, int]:
+            return layer.place(source(skip + a * 4 // 3), source(min(len(run), skip - (-b * 4 // 3)) - 1) + 1)
+
+        yield Layer(data.decode("latin-1"), place, layer.depth + 1)
+
+
+def _from_packed(layer: Layer, raw: bytes, limit: int) -> Iterator[Layer]:
+    """The compressed parts of a layer, up to ``limit`` bytes each; no byte of them has a place of its own."""
+    for m in _PACKED.finditer(raw):
+        span = layer.place(m.start(), len(raw))
+        unpack = bz2.BZ2Decompressor() if m[0][:1] == b"B" else zlib.decompressobj(47)
+        try:
+            text = unpack.decompress(raw[m.start() :], limit).decode("latin-1")
+        except (zlib.error, OSError, ValueError):
+            continue
+        yield Layer(text, lambda a, b, span=span: span, layer.depth)
 
 
 def _decoded(layer: Layer, raw: bytes, limit: int) -> Iterator[Layer]:
-    for mark, pattern, decode in ((b"%", _PERCENT, _percent), (b"\\", _UNICODE, _unicode)):
+    for mark, pattern in ((b"%", _PERCENT), (b"\\", _UNICODE)):
         if mark in raw and pattern.search(layer.text):
-            yield _replaced(layer, pattern, decode)
-    if b"x" * 20 in raw.translate(_BASE64_BYTES):
+            yield _unescaped(layer, pattern)
+    if b"x" * 16 in b"".join(map(bytes.strip, raw.split(b"\n"))).translate(_BASE64_BYTES):
         for m in _BASE64_RUN.finditer(layer.text):
-            if (inner := _from_base64(layer, m, limit)) is not None:
-                yield inner
+            if m.end() - m.start() >= 16:
+                yield from _from_base64(layer, m)
+    if layer.depth and _PACKED.search(data := layer.text.encode("latin-1", "replace")):
+        yield from _from_packed(layer, data, limit)
 
 
 def find_secrets(text: str | None, max_unpacked: int = 16 << 20) -> list[tuple[str, int, int, int]]:
@@ -125,20 +133,22 @@ def find_secrets(text: str | None, max_unpacked: int = 16 << 20) -> list[tuple[s
     again, so encodings that decode to themselves end.  A secret found at several depths
     of one place is listed once, at the least.
     """
-    text = text or ""
-    work, seen = [Layer(text, range(len(text)), range(1, len(text) + 1), 0)], set()
+    work, seen = [iter([Layer(text or "", lambda a, b: (a, b), 0)])], set()
     found: dict[tuple[str, int, int], int] = {}
-    while work:
-        layer = work.pop()
-        key = (layer.text, layer.starts[0], layer.ends[-1]) if layer.text else None
+    while work:  # one layer of each depth is held at a time
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        raw = layer.text.encode("utf-8", "replace")
+        key = (xxhash.xxh3_128_digest(raw), layer.place(0, len(layer.text))) if raw else None
         if key is None or key in seen:
             continue
         seen.add(key)
-        raw = layer.text.encode("utf-8", "replace")
         for kind, a, b in _matches(layer.text, raw):
-            place = (kind, layer.starts[a], layer.ends[b - 1])
+            place = (kind, *layer.place(a, b))
             found[place] = min(layer.depth, found.get(place, layer.depth))
-        work += _decoded(layer, raw, max_unpacked)
+        work.append(_decoded(layer, raw, max_unpacked))
     return sorted(((*place, depth) for place, depth in found.items()), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

@@ -84,6 +84,23 @@ def test_secrets_with_escaped_values():
     assert secret_scan.find_secrets("é token = %68%75%6e%74%65%72 %") == [("assign", 2, 28, 1)]
 
 
+def test_secrets_in_base64_of_any_shape():
+    # Made up for the test.
+    def encoded(data):
+        return base64.b64encode(data).decode()
+
+    short = encoded(b"token=abcdef")
+    assert secret_scan.find_secrets(f"see {short}.") == [("assign", 4, 20, 1)]
+    for before in ("https://example.com/", "a-", "in_", "x/yz/"):
+        assert secret_scan.find_secrets(before + short + "/more") == [("assign", len(before), len(before) + 16, 1)]
+    noise = " ".join(str(i * i) for i in range(400))
+    for data in (b"." * 50 + b"password=hunter2", gzip.compress(f"{noise} password=hunter2".encode())):
+        for newline in ("\n", "\r\n", "\n    "):
+            wrapped = newline.join(re.findall(".{1,76}", encoded(data)))
+            (kind, start, end, depth), = secret_scan.find_secrets(f"begin:\n{wrapped}\nend")
+            assert kind == "assign" and depth == 1 and 7 <= start < end <= 7 + len(wrapped) + 4
+
+
 def test_secret_table(docs, nothing):
     (found,) = secret_scan.scan_secrets(docs).where(F.size("secrets") > 0).select(F.inline("secrets")).collect()
     assert tuple(found) == ("hex", 0, 3000, 0)  # the text of 3,000 times "b"
