@@ -9,7 +9,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import pyarrow as pa
 import xxhash
@@ -32,6 +32,7 @@ _BASE64_BYTES = bytes(0x78 if b in _BASE64 else 0x20 for b in range(256))
 _SHORTEST = 12  # "token=abcdef"; 16 characters in base64
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]++(?:[ \t\r]*+\n[ \t]*+[A-Za-z0-9+/_-]++)*+")
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_BASE64_MORE = re.compile(r"[A-Za-z0-9+/_\s-]*", re.ASCII)
 _URL_SAFE = str.maketrans("-_", "+/")
 _READABLE = re.compile(rb"[\t\n\r\x20-\x7E]{%d}" % _SHORTEST)
 _PACKED = re.compile(rb"\x1F\x8B\x08|\x78[\x01\x5E\x9C\xDA]|BZh[1-9](?:1AY&SY|\x17rE8P\x90)")
@@ -41,7 +42,7 @@ _UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 
 @dataclass
 class Layer:
-    """A text and where its parts stand in the document.
+    """A text, where its parts stand in the document, and what follows it if it is a piece of a stream.
 
     Secrets and encodings are plain ASCII, so decoded bytes are read as Latin-1: each
     byte is one character, and neither other bytes nor a cut can spoil a layer.
@@ -50,6 +51,7 @@ class Layer:
     text: str
     place: Callable[[int, int], tuple[int, int]]
     depth: int
+    more: Callable[[], Iterator[str]] | None = None
 
 
 def _matches(text: str, raw: bytes) -> Iterator[tuple[str, int, int]]:
@@ -99,22 +101,73 @@ def _from_base64(layer: Layer, m: re.Match) -> Iterator[Layer]:
         def place(a: int, b: int, skip: int = skip) -> tuple[int, int]:
             return layer.place(source(skip + a * 4 // 3), source(min(len(run), skip - (-b * 4 // 3)) - 1) + 1)
 
-        yield Layer(data.decode("latin-1"), place, layer.depth + 1)
-
-
-def _from_packed(layer: Layer, raw: bytes, limit: int) -> Iterator[Layer]:
-    """The compressed parts of a layer, up to ``limit`` bytes each; no byte of them has a place of its own."""
-    for m in _PACKED.finditer(raw):
-        span = layer.place(m.start(), len(raw))
-        unpack = bz2.BZ2Decompressor() if m[0][:1] == b"B" else zlib.decompressobj(47)
-        try:
-            text = unpack.decompress(raw[m.start() :], limit).decode("latin-1")
-        except (zlib.error, OSError, ValueError):
-            continue
-        yield Layer(text, lambda a, b, span=span: span, layer.depth)
-
-
-def _decoded(layer: Layer, raw: bytes, limit: int) -> Iterator[Layer]:
+        def more(skip: int = skip) -> Iterator[str]:
+            left = (len(run) - skip) % 4
+            rest, known = run[len(run) - left :], max(0, left - 1)  # bytes of ``rest`` that ``data`` has already
+            for part in layer.more():
+                follows = _BASE64_MORE.match(part)[0]
+                rest += "".join(follows.split()).translate(_URL_SAFE)
+                whole = len(rest) // 4 * 4
+                if whole:
+                    yield _bytes_of(rest[:whole])[known:].decode("latin-1")
+                    rest, known = rest[whole:], 0
+                if len(follows) < len(part):
+                    break
+            yield _bytes_of(rest)[known:].decode("latin-1")
+
+        is_open = layer.more is not None and m.end() == len(layer.text)
+        yield Layer(data.decode("latin-1"), place, layer.depth + 1, more if is_open else None)
+
+
+def _unpacked(parts: Iterator[bytes], size: int, end: list[int]) -> Iterator[str]:
+    """Decompress all members of a stream, ``size`` bytes at a time; ``end`` gets the bytes read once it is whole."""
+    read, data, unpack, held, n = 0, b"", None, [], 0
+    try:
+        while True:
+            if len(data) < (10 if unpack is None else 1) and getattr(unpack, "needs_input", True):
+                data += (new := next(parts, b""))
+                read += len(new)
+                if not data:
+                    break
+            if unpack is None:
+                if not _PACKED.match(data):
+                    break
+                unpack = bz2.BZ2Decompressor() if data[:1] == b"B" else zlib.decompressobj(47)
+            new = unpack.decompress(data, size - n)
+            data = unpack.unused_data if unpack.eof else getattr(unpack, "unconsumed_tail", b"")
+            held.append(new)
+            n += len(new)
+            if unpack.eof:
+                unpack, end[:] = None, [read - len(data)]
+            if n >= size:
+                yield b"".join(held).decode("latin-1")
+                held, n = [], 0
+    except (zlib.error, OSError, ValueError):
+        pass  # what came before the damage counts
+    if n:
+        yield b"".join(held).decode("latin-1")
+
+
+def _from_packed(layer: Layer, raw: bytes, size: int) -> Iterator[Layer]:
+    """The compressed parts of a layer in overlapping pieces; no byte of them has a place of its own."""
+    at = 0
+    while m := _PACKED.search(raw, at):
+        span, end, tail = layer.place(m.start(), len(raw)), [], ""
+
+        def parts(start: int = m.start()) -> Iterator[bytes]:
+            yield raw[start:]
+            if layer.more is not None:
+                yield from (part.encode("latin-1") for part in layer.more() if part)
+
+        for k, new in enumerate(_unpacked(parts(), size, end)):
+            text = tail + new
+            yield Layer(text, lambda a, b, span=span: span, layer.depth,
+                        lambda k=k, parts=parts: islice(_unpacked(parts(), size, []), k + 1, None))
+            tail = text[-max(1024, size // 16) :]
+        at = m.start() + end[0] if end else m.start() + 1
+
+
+def _decoded(layer: Layer, raw: bytes, size: int) -> Iterator[Layer]:
     for mark, pattern in ((b"%", _PERCENT), (b"\\", _UNICODE)):
         if mark in raw and pattern.search(layer.text):
             yield _unescaped(layer, pattern)
@@ -123,10 +176,10 @@ def _decoded(layer: Layer, raw: bytes, limit: int) -> Iterator[Layer]:
             if m.end() - m.start() >= 16:
                 yield from _from_base64(layer, m)
     if layer.depth and _PACKED.search(data := layer.text.encode("latin-1", "replace")):
-        yield from _from_packed(layer, data, limit)
+        yield from _from_packed(layer, data, size)
 
 
-def find_secrets(text: str | None, max_unpacked: int = 16 << 20) -> list[tuple[str, int, int, int]]:
+def find_secrets(text: str | None, piece: int = 16 << 20) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, depth) of each secret, by start and kind; depth 0 is the text itself.
 
     Layers are unwrapped until no new one appears; a layer seen before isn't scanned
@@ -148,23 +201,23 @@ def find_secrets(text: str | None, max_unpacked: int = 16 << 20) -> list[tuple[s
         for kind, a, b in _matches(layer.text, raw):
             place = (kind, *layer.place(a, b))
             found[place] = min(layer.depth, found.get(place, layer.depth))
-        work.append(_decoded(layer, raw, max_unpacked))
+        work.append(_decoded(layer, raw, piece))
     return sorted(((*place, depth) for place, depth in found.items()), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
-def scan_secrets(docs: DataFrame, max_unpacked: int = 16 << 20) -> DataFrame:
+def scan_secrets(docs: DataFrame, piece: int = 16 << 20) -> DataFrame:
     """Secrets of each text: assigned passwords and keys, access key ids and long hexadecimal keys.
 
     Looks into percent-encoded, Unicode-escaped, base64 and compressed (gzip, zlib, bzip2)
-    parts, nested in any order.  A compressed part is unpacked up to ``max_unpacked`` bytes,
-    which guards against parts made to fill memory.  A null or empty text has no secrets.
+    parts, nested in any order.  A compressed part is read to its end in overlapping pieces of
+    ``piece`` bytes, so one made to fill memory doesn't.  A null or empty text has no secrets.
 
     Returns ``doc_id`` and ``secrets``: kind, start, end (code points, end exclusive) and depth.
     """
     fields = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("depth", pa.int32())]
 
     def scan(part: pa.RecordBatch) -> list[pa.Array]:
-        found = [[dict(zip(("kind", "start", "end", "depth"), x)) for x in find_secrets(text, max_unpacked)]
+        found = [[dict(zip(("kind", "start", "end", "depth"), x)) for x in find_secrets(text, piece)]
                  for text in part.column("text").to_pylist()]
         return [pa.array(found, pa.list_(pa.struct(fields)))]
 

@@ -1,10 +1,13 @@
 """Operators that look at one text at a time, the packer and the whole pipeline."""
 
 import base64
+import bz2
 import gzip
 import itertools
 import os
+import random
 import re
+import zlib
 from collections import Counter
 from urllib.parse import quote
 
@@ -101,6 +104,21 @@ def test_secrets_in_base64_of_any_shape():
             assert kind == "assign" and depth == 1 and 7 <= start < end <= 7 + len(wrapped) + 4
 
 
+def test_secrets_anywhere_in_compressed_parts():
+    # Made up for the test.
+    late = "é" * 40_000 + " password=hunter2 " + "é" * 3000
+    for data in (gzip.compress(late.encode()), bz2.compress(late.encode()), zlib.compress(late.encode()),
+                 gzip.compress(b"first member, pass") + gzip.compress(b"word=hunter2"),
+                 gzip.compress(gzip.compress(late.encode()))):
+        text = base64.b64encode(data).decode()
+        for piece in (5001, 1 << 20):
+            assert [(x[0], x[3]) for x in secret_scan.find_secrets(text, piece=piece)] == [("assign", 1)]
+    noise = random.Random(3).randbytes(30_000)
+    inner = base64.b64encode(gzip.compress(noise + b" password=hunter2 ")).decode()
+    text = base64.b64encode(gzip.compress(f"{'-' * 900}: {inner}".encode())).decode()
+    assert [(x[0], x[3]) for x in secret_scan.find_secrets(text, piece=5001)] == [("assign", 2)]
+
+
 def test_secret_table(docs, nothing):
     (found,) = secret_scan.scan_secrets(docs).where(F.size("secrets") > 0).select(F.inline("secrets")).collect()
     assert tuple(found) == ("hex", 0, 3000, 0)  # the text of 3,000 times "b"
