@@ -13,7 +13,7 @@ from lakeshift.llm.decontamination import remove_benchmark_passages
 from lakeshift.llm.language_id import keep_identified, learn_languages
 from lakeshift.llm.line_dedup import remove_repeated_lines
 from lakeshift.llm.near_dedup import keep_one_of_each_group
-from lakeshift.llm.packing import pack
+from lakeshift.llm.packing import pack_tokens
 from lakeshift.session import run_dir
 
 
@@ -44,7 +44,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def training_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal the documents left to batches of similar length."""
-    return pack(docs)
+    return pack_tokens(docs)
 
 
 STAGES = [

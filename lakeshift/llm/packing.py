@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshift.llm.token_counts import default_model, token_counts
 from lakeshift.session import shared_dir
 
 #: Batches that one shard of a bucket fills; only its last one can be short.
@@ -90,6 +91,11 @@ def pack(docs: DataFrame, length: Column | None = None, max_length: int = 4096,
         F.floor(F.col("row") / of_bucket(per_batch)).alias("batch"), (F.col("row") % of_bucket(per_batch)).alias("slot"))
 
 
+def pack_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``pack`` by the tokens of a sentencepiece BPE model (default: the 32k-piece one in TOKENIZER_DIR)."""
+    return pack(token_counts(docs, model_file or default_model()), F.col("n_tokens"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document dealt to a training batch."""
-    return pack(spark.read.parquet(f"{folder}/documents.parquet"))
+    return pack_tokens(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -7,6 +7,7 @@ import heapq
 import os
 import re
 import string
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,11 +39,12 @@ class MergeCounter(dict):
     """Tokens by chunk of text; a chunk is merged once and then looked up.
 
     At ``max_entries`` the cache becomes the older generation and a new one starts, which
-    takes over what is still in use, so a worker's memory stays bounded.
+    takes over what is still in use, so a worker's memory stays bounded.  ``encode``, the
+    model's own encoder, is faster but puts a space in front, so it takes chunks that have one.
     """
 
-    def __init__(self, ranks: dict[str, float], max_entries: int = 600_000):
-        self.ranks, self.max_entries, self.older = ranks, max_entries, {}
+    def __init__(self, ranks: dict[str, float], max_entries: int = 600_000, encode: Callable[[str], list] | None = None):
+        self.ranks, self.max_entries, self.encode, self.older = ranks, max_entries, encode, {}
 
     def __missing__(self, chunk: str) -> int:
         if len(self) >= self.max_entries:
@@ -50,7 +52,10 @@ class MergeCounter(dict):
             self.clear()
         count = self.older.get(chunk)
         if count is None:
-            count = self.merged(chunk.replace(" ", _SPACE))
+            if self.encode is not None and chunk[0] == " " and len(chunk) > 1:
+                count = len(self.encode(chunk[1:]))
+            else:
+                count = self.merged(chunk.replace(" ", _SPACE))
         self[chunk] = count
         return count
 
@@ -106,13 +111,15 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit``.
     """
     ranks = piece_ranks(model_file)
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary, a few MB at most
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file).serialized_model_proto()
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, model))  # one vocabulary, a few MB at most
     chunks = chunk_pattern(ranks)
     counters: list[MergeCounter] = []
 
     def count(part: pa.RecordBatch) -> list[pa.Array]:
         if not counters:
-            counters.append(MergeCounter(shared.value))
+            known, proto = shared.value
+            counters.append(MergeCounter(known, encode=sentencepiece.SentencePieceProcessor(model_proto=proto).encode))
         tokens = counters[0]
         texts = pc.fill_null(part.column("text"), "")
         gc.disable()  # merging makes many short lists and no cycles
@@ -126,7 +133,12 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     return map_texts(docs, "n_bytes long, n_tokens long", count).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def default_model(tokenizers: str | None = None) -> str:
+    """The 32k-piece BPE model in ``tokenizers`` (default: TOKENIZER_DIR)."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Tokens of every document under the 32k-piece BPE model in ``tokenizers`` (default: TOKENIZER_DIR)."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return token_counts(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts(docs, default_model(tokenizers))

@@ -209,6 +209,15 @@ def test_packing(docs, by_id, nothing):
     assert packing.pack(nothing).count() == 0
 
 
+def test_packing_by_tokens(spark, model_file):
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    texts = ["x7Qk" * 3000, "这是一个没有空格的句子" * 5, "Plain words, uncommonly tokenized."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = packing.pack_tokens(table, model_file).groupBy("doc_id").agg(F.sum("n_tokens"), F.max("n_tokens")).collect()
+    assert {r[0]: r[1] for r in rows} == {i: len(library.encode(t)) for i, t in enumerate(texts)}
+    assert all(r[2] <= 4096 for r in rows)
+
+
 def test_pipeline(spark, workdir, docs, texts):
     import corpus_pipeline
 
