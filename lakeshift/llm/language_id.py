@@ -16,6 +16,7 @@ UNKNOWN = "und"
 _BITS = 16
 _SEGMENT = 64
 _LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], dtype=np.uint32)
+_LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 
 
 def _trigrams(texts: Texts) -> np.ndarray:
@@ -25,6 +26,10 @@ def _trigrams(texts: Texts) -> np.ndarray:
     return (mixed >> np.uint32(32 - _BITS)).astype(np.int32)
 
 
+def has_letter(column: pa.Array) -> np.ndarray:
+    return np.array([any(map(str.isalpha, t or "")) for t in column.to_pylist()], dtype=bool)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log probability of each trigram slot in each language."""
@@ -41,7 +46,7 @@ class LanguageModel:
         number of segments for each further language is taken.
         """
         texts, k = Texts(column), len(self.languages)
-        lettered = np.array([any(map(str.isalpha, t or "")) for t in column.to_pylist()], dtype=bool)
+        lettered = has_letter(column)
         n = -(-np.diff(texts.bounds) // _SEGMENT)
         first = np.concatenate(([0], np.cumsum(n)[:-1]))
         text = np.repeat(np.arange(len(texts)), n)
@@ -73,6 +78,22 @@ class LanguageModel:
                 best[better], value[better] = shares[better], fit[better]
         return best, lettered
 
+    def explains(self, column: pa.Array, shares: np.ndarray) -> np.ndarray:
+        """Whether the mixture of each text makes its words at least as likely as trigrams drawn evenly.
+
+        Only trigrams of three letters count, so numbers, marks and keys beside a sentence
+        don't speak against it; a text without any has nothing against it.
+        """
+        texts = Texts(column)
+        letter = _LETTER[np.concatenate((texts.bytes, np.zeros(2, np.uint8)))]
+        at = np.flatnonzero(letter[:-2] & letter[1:-1] & letter[2:])
+        slots, text = _trigrams(texts)[at], np.searchsorted(texts.bounds, at, side="right") - 1
+        likelihood = np.zeros(len(at), np.float32)
+        for table, share in zip(self.log_probability, shares.T.astype(np.float32)):
+            likelihood += np.exp(table)[slots] * share[text]
+        gain = np.log(likelihood + np.float32(1e-30)) + _BITS * np.log(2)
+        return np.bincount(text, gain, len(texts)) >= 0
+
 
 def learn_languages(docs: DataFrame, languages: str = "lang", sample: int = 4000, smoothing: float = 0.5) -> LanguageModel:
     """Count byte trigrams by language over about ``sample`` labelled texts.
@@ -131,14 +152,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Drop the texts in which no language can be found; keeps the columns of ``docs``."""
+    """Drop the texts in which no language can be found; keeps the columns of ``docs``.
+
+    These are texts without a letter, and texts whose words no mixture of the known
+    languages explains better than chance.  A model that knows no language can't judge
+    words, so then every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
+            column = part.column("text")
             if shared.value.languages:
-                shares, lettered = shared.value.mixtures(part.column("text"))
-                yield part.filter(pa.array(lettered & (shares.max(axis=1) > 0)))
+                shares, found = shared.value.mixtures(column)
+                found &= shared.value.explains(column, shares)
+            else:
+                found = has_letter(column)
+            yield part.filter(pa.array(found))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -179,6 +179,9 @@ def test_languages(spark, nothing):
     assert {r.doc_id for r in language_id.keep_identified(table, learnt).collect()} == {0, 1, 2, 6}
     unlearnt = language_id.learn_languages(nothing)
     assert {r.language for r in language_id.identify_languages(table, unlearnt).collect()} == {"und"}
+    assert {r.doc_id for r in language_id.keep_identified(table, unlearnt).collect()} == {0, 1, 2, 6}
+    foreign = spark.createDataFrame([(0, "zyxw vuts zywv " * 9), (1, a + " 12345 $$$ 67890" * 90)], "doc_id long, text string")
+    assert [r.doc_id for r in language_id.keep_identified(foreign, learnt).collect()] == [1]
 
 
 def test_bucket_lengths_are_optimal():
