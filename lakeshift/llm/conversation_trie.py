@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshift.llm.sketches import count_keys
+from lakeshift.llm.sketches import count_keys, surely_rare
 from lakeshift.llm.textarrays import mix
 from lakeshift.session import run_dir
 
@@ -132,11 +132,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     _paths(turns, conversations).write.parquet(f"{folder}/paths")
     paths = spark.read.parquet(f"{folder}/paths")
     n_paths = paths.count()
-    table = spark.sparkContext.broadcast(count_keys(paths.select("one"), 2, n_paths))
-
-    @F.arrow_udf("boolean")
-    def alone(keys: pa.Array) -> pa.Array:
-        return pa.array(~table.value.may_have(keys.to_numpy(zero_copy_only=False).view(np.uint64)))
+    alone = surely_rare(spark, count_keys(paths.select("one"), 2, n_paths))
 
     # The parent of the root is the root's own key, 0, which all conversations share.
     tagged = paths.withColumn("tail", (F.col("depth") > 0) & alone("up_one"))

@@ -7,11 +7,12 @@ count is at least the number asked for.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshift.llm.textarrays import mix
 
@@ -88,3 +89,14 @@ def count_keys(keys: DataFrame, times: int, expected: int) -> KeyTable:
         at = segment // _ROWS * (_SEGMENT // 8)
         planes[segment % _ROWS, at : at + _SEGMENT // 8] = np.frombuffer(full, np.uint8)
     return KeyTable(planes, bits)
+
+
+def surely_rare(spark: SparkSession, table: KeyTable) -> Callable[[str], Column]:
+    """A column function: whether the table proves that a key occurs less often than asked for."""
+    shared = spark.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def rare(keys: pa.Array) -> pa.Array:
+        return pa.array(~shared.value.may_have(keys.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return rare
