@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -33,39 +34,49 @@ _BATCH_TOKENS = 1 << 20
 class WordEncoder:
     """Encode texts word by word where the tokenizer never looks across white space.
 
-    Words met before are looked up.  At ``max_words`` the cache starts again, so its memory
-    stays bounded.  Other tokenizers encode each text as a whole.
+    Words met before are looked up.  At ``max_words`` the cache becomes the older generation
+    and a new one starts, so its memory stays bounded.  Other tokenizers encode each text as a whole.
     """
 
-    def __init__(self, definition: str, max_words: int = 1_000_000):
+    def __init__(self, definition: str, max_words: int = 500_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.max_words, self.known = max_words, {}
-        parts = [self._encode(word) for word in ("Some", "words,", "'s", "1", "", "")]
-        self.by_word = self._encode("Some words,\n's 1  ") == b"".join(parts)
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) >= self.max_words:
-                self.known.clear()
-            found = self.known[word] = self._encode(word)
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code)
+        self.max_words, self.known, self.older = max_words, {}, {}
+        whole, *parts = self._encoded(["Some words,\n's 1  ", "Some", "words", ",", "'s", "1", ""])
+        self.by_word = whole == b"".join(parts)
+
+    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(texts), 10_000):
+            for found in self.tokenizer.encode_batch_fast(texts[i : i + 10_000], add_special_tokens=False):
+                yield array(self.code, found.ids).tobytes()
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        found = list(map(self.known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i in missing:
+            found[i] = self.older.get(words[i])
+        new = [i for i in missing if found[i] is None]
+        for i, ids in zip(new, self._encoded([words[i] for i in new])):
+            found[i] = ids
+        if len(self.known) >= self.max_words:
+            self.known, self.older = {}, self.known
+        self.known.update((words[i], found[i]) for i in missing)
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each; null reads as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if not self.by_word:
-            each = [self._encode(text) for text in texts.to_pylist()]
+            each = list(self._encoded(texts.to_pylist()))
             return np.frombuffer(b"".join(each), self.dtype), np.array([len(e) for e in each], np.int64) // self.dtype.itemsize
-        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        # A mark after a letter begins a token of its own, so "word", "word," and "word." share an entry.
+        apart = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"(\pL)([.,;:!?])", r"\1 \2")
+        lists = pc.split_pattern(apart, " ")
         words = lists.flatten().dictionary_encode()
-        found = list(map(self._word, words.dictionary.to_pylist()))
+        found = self._words(words.dictionary.to_pylist())
         size = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
         ids, at = np.frombuffer(b"".join(found), self.dtype), np.cumsum(size) - size
         word = words.indices.to_numpy()
@@ -79,6 +90,7 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     """One encoder a Python worker, so that later tasks find the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
     return WordEncoder(definition)
 
 
