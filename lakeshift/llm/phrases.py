@@ -17,12 +17,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshift.llm.repeats import pack_ints, unpack_ints
 from lakeshift.llm.sketches import KeyTable, count_keys, surely_rare
 from lakeshift.llm.textarrays import Texts, mix, slices
 from lakeshift.session import run_dir
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_KEYS = 1 << 22
+_BLOCK_KEYS = 3 << 20
+_RANGE_BYTES = 8 << 20
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -73,19 +75,39 @@ def _known(some: np.ndarray, keys: np.ndarray, table: KeyTable) -> np.ndarray:
     return out
 
 
-def _counts(texts: DataFrame, tables: list[KeyTable], longest: int) -> DataFrame:
-    """``words``, ``key`` and ``n`` of every phrase that the last table opens up and no earlier one did.
+def _counts(texts: DataFrame, tables: list[KeyTable], longest: int, at_least: int, size: int) -> DataFrame:
+    """Phrases that occur ``at_least`` times, of those that the last table opens up and no earlier one did.
 
-    With the first table come all single words, and for 0 words the number of words of a language.
+    Columns are ``words``, ``key`` and ``n``.  With the first table come all single words,
+    and for 0 words the number of words of each language.  Keys travel in ranges, whose number
+    grows with ``size``, the bytes of all texts; a common phrase costs its range one entry a block.
     """
     shared = texts.sparkSession.sparkContext.broadcast(tables)  # each of 32 MB at most, a few at most
+    bits = max(size // _RANGE_BYTES, 1).bit_length()
 
     def summed(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for words, keys in enumerate(held):
             if keys:
                 key, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), words, np.int32)), pa.array(key.view(np.int64)), pa.array(n)],
-                                                 ["words", "key", "n"])
+                keys.clear()
+                part = (key >> np.uint64(64 - bits)).astype(np.int64)
+                cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+                spans = list(zip(cuts, cuts[1:]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(spans), words, np.int32)), pa.array(part[cuts[:-1]]),
+                     pa.array([key[a:b].tobytes() for a, b in spans], pa.binary()),
+                     pa.array([pack_ints(n[a:b]) for a, b in spans], pa.binary())], ["words", "part", "keys", "counts"])
+
+    def add(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        words = group[0].as_py()
+        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()])
+        counts = np.concatenate([unpack_ints(c) for c in table.column("counts").to_pylist()])
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        n = np.add.reduceat(counts[order], first)
+        some = n >= (at_least if words else 0)
+        return pa.table({"words": pa.array(np.full(some.sum(), words, np.int32)), "key": keys[first][some].view(np.int64), "n": n[some]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [[] for _ in range(longest + 1)], 0
@@ -108,17 +130,8 @@ def _counts(texts: DataFrame, tables: list[KeyTable], longest: int) -> DataFrame
                 held, size = [[] for _ in range(longest + 1)], 0
         yield from summed(held)
 
-    return texts.mapInArrow(count, "words int, key long, n long").groupBy("words", "key").agg(F.sum("n").alias("n"))
-
-
-def _sampled_keys(texts: DataFrame, longest: int) -> DataFrame:
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            found = _Phrases(part, longest)
-            for n in range(1, longest):
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys[n][found.fits[n]].view(np.int64))], ["key"])
-
-    return texts.mapInArrow(keys, "key long")
+    return (texts.mapInArrow(count, "words int, part long, keys binary, counts binary")
+            .groupBy("words", "part").applyInArrow(add, "words int, key long, n long"))
 
 
 def frequent_phrases(texts: DataFrame, folder: str, at_least: int, longest: int, sample: float) -> DataFrame:
@@ -127,13 +140,18 @@ def frequent_phrases(texts: DataFrame, folder: str, at_least: int, longest: int,
     ``texts`` has ``lang`` and ``text``.  For 0 words, ``n`` counts all words of a language.
     """
     spark = texts.sparkSession
-    some = texts.sample(sample, seed=1)
-    size = some.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def parts_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in slices(iter([batch])):
+            phrases = _Phrases(part, longest - 1)
+            yield from (phrases.keys[n][phrases.fits[n]] for n in range(1, longest))
+
     # A phrase is proposed from a third of the occurrences that the sample should have on.
-    tables = [count_keys(_sampled_keys(some, longest), max(2, int(at_least * sample / 3)), size // 2)]
+    tables = [count_keys(texts.sample(sample, seed=1), max(2, int(at_least * sample / 3)), int(size * sample / 2), parts_of)]
     while True:
         done = f"{folder}/pass-{len(tables)}"
-        _counts(texts, tables, longest).where(f"words = 0 or n >= {at_least}").write.parquet(done)
+        _counts(texts, tables, longest, at_least, size).write.parquet(done)
         found = spark.read.parquet(*(f"{folder}/pass-{i}" for i in range(1, len(tables) + 1)))
         parts = f"words between 1 and {longest - 1}"
         if spark.read.parquet(done).where(parts).where(surely_rare(spark, tables[-1])("key")).isEmpty():
@@ -148,7 +166,7 @@ def _spelled(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
     names = ["key", "lang", "lang_key", "phrase", "firsts", "rests"]
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 16 << 20):
+        for part in slices(batches, 8 << 20):
             found = _Phrases(part, longest)
             raw = found.bytes.tobytes()
             for n in range(2, longest + 1):

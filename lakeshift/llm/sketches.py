@@ -42,17 +42,23 @@ class KeyTable:
         return found
 
 
-def count_keys(keys: DataFrame, times: int, expected: int) -> KeyTable:
-    """The keys (one column of type long, no nulls) that occur at least ``times`` times, 1 or 2.
+def _first_column(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    yield batch.column(0).to_numpy().view(np.uint64)
+
+
+def count_keys(rows: DataFrame, times: int, expected: int,
+               keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]] = _first_column) -> KeyTable:
+    """The keys that occur at least ``times`` times.
+
+    Keys are the first column, of type long without nulls, or what ``keys_of`` makes of a batch.
 
     The table has about eight cells for each of the ``expected`` keys, up to 32 MB in all.
     Beyond that it lets more rare keys pass, so use it only to leave work out.
     """
     bits = int(np.clip(np.ceil(np.log2(8 * max(expected, 1))), 16, _MAX_BITS))
-    name = keys.columns[0]
 
     def tally(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        block = np.concatenate(held).view(np.uint64)
+        block = np.concatenate(held)
         for row in range(_ROWS):
             cell = np.sort(_cells(block, row, bits))
             cell = cell[np.concatenate((np.ones(min(times, len(cell)), dtype=bool), cell[times:] != cell[:-times]))]
@@ -66,11 +72,12 @@ def count_keys(keys: DataFrame, times: int, expected: int) -> KeyTable:
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            held.append(batch.column(name).to_numpy())
-            n += batch.num_rows
-            if n >= _BLOCK_KEYS:
-                yield from tally(held)
-                held, n = [], 0
+            for keys in keys_of(batch):
+                held.append(keys)
+                n += len(keys)
+                if n >= _BLOCK_KEYS:
+                    yield from tally(held)
+                    held, n = [], 0
         if n:
             yield from tally(held)
 
@@ -82,7 +89,7 @@ def count_keys(keys: DataFrame, times: int, expected: int) -> KeyTable:
         full = np.packbits(counts >= times, bitorder="little").tobytes()
         yield pa.RecordBatch.from_arrays([pa.array([segment[0].as_py()], pa.int32()), pa.array([full])], ["segment", "full"])
 
-    found = (keys.mapInArrow(local, "segment int, cells binary")
+    found = (rows.mapInArrow(local, "segment int, cells binary")
              .groupBy("segment").applyInArrow(add, "segment int, full binary"))
     planes = np.zeros((_ROWS, (1 << bits) // 8), dtype=np.uint8)
     for segment, full in found.collect():  # bounded by the size of the table
