@@ -85,8 +85,15 @@ def row_fingerprint(cols: Iterable[str]) -> Column:
 
 
 def composite_key(cols: Iterable[str], sep: str = "|") -> Column:
-    """Key columns cast to text and joined with ``sep`` (NULL as empty text)."""
-    return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+    """Key columns as one text, different for different keys.
+
+    ``sep`` and backslashes inside a value are escaped by a backslash, and NULL is ``\\N``.
+    """
+    def text(c: str) -> Column:
+        plain = F.replace(F.col(c).cast("string"), F.lit("\\"), F.lit("\\\\"))
+        return F.coalesce(F.replace(plain, F.lit(sep), F.lit("\\" + sep)), F.lit("\\N"))
+
+    return F.concat_ws(sep, *map(text, cols))
 
 
 def position_points(position: Column | str, places: int = 10) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators.compare import same_values
 from lakeshift.operators.dedup import assert_unique_keys
-from lakeshift.sources.tables import replace_partitions, table_exists, write_table
+from lakeshift.sources.tables import replace_partitions, replace_table, table_exists, write_table
 
 #: Partition column of merged tables.
 BUCKET = "part_bucket"
@@ -258,9 +258,10 @@ def refresh_groups(
     """Recompute every group the batch touches from all facts of that group.
 
     The stored table is partitioned by ``group_col``; touched groups are
-    replaced whole (a stale row cannot survive) and other groups stay.  Only
-    the distinct group values (such as seasons) reach the driver; ``batch``
-    may also be those values, already collected.
+    replaced whole (a stale row cannot survive) and other groups stay.  A
+    touched group that has no facts left leaves the table, which is then
+    written anew as a whole.  Only the distinct group values (such as seasons)
+    reach the driver; ``batch`` may also be those values, already collected.
     """
     if full or not table_exists(spark, path):
         write_table(compute(facts), path, [group_col])
@@ -268,5 +269,19 @@ def refresh_groups(
     touched = batch if isinstance(batch, list) else _touched(batch, group_col)
     if not touched:
         return
-    named = F.coalesce(F.col(group_col).isin([g for g in touched if g is not None]), F.lit(False))
-    replace_partitions(compute(facts.where(named | (F.col(group_col).isNull() & F.lit(None in touched)))), path, [group_col])
+
+    def among(groups: list) -> Column:
+        named = F.coalesce(F.col(group_col).isin([g for g in groups if g is not None]), F.lit(False))
+        return named | (F.col(group_col).isNull() & F.lit(None in groups))
+
+    fresh = compute(facts.where(among(touched))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        left = _touched(fresh, group_col)
+        emptied = [g for g in touched if g not in left]
+        stored = spark.read.parquet(path)
+        if emptied and not stored.where(among(emptied)).isEmpty():
+            replace_table(stored.where(~among(touched)).unionByName(fresh), path, [group_col])
+        else:
+            replace_partitions(fresh, path, [group_col])
+    finally:
+        fresh.unpersist()

@@ -35,7 +35,7 @@ from lakeshift.operators.merge import change_feed, changed_rows, missing_rows, s
 from lakeshift.plans import sqltext
 from lakeshift.session import run_dir
 from lakeshift.sources.histories import StoredHistory
-from lakeshift.sources.tables import replace_partitions, replace_table, table_exists
+from lakeshift.sources.tables import read_table, replace_partitions, replace_table, table_exists
 
 #: Keys of the snapshot dimensions.
 KEYS = {"circuits": ["circuit_id"], "constructors": ["constructor_id"], "drivers": ["driver_id"], "races": ["race_id"]}
@@ -103,6 +103,7 @@ def build_change_feed(spark: SparkSession, dim: DataFrame, keys: Sequence[str],
     """
     tracked = tracked_columns(dim.columns, keys, ["file_date"])
     empty = spark.createDataFrame([], snapshot(dim, dates[0]).schema)
+    schema = change_feed(empty, empty, keys, tracked, 0, utc_midnight(dates[0])).schema
     for v, d in enumerate(dates):
         before = snapshot(dim, dates[v - 1]) if v else empty
         feed = change_feed(before, snapshot(dim, d), keys, tracked, v, utc_midnight(d))
@@ -112,7 +113,7 @@ def build_change_feed(spark: SparkSession, dim: DataFrame, keys: Sequence[str],
             replace_table(others.unionByName(feed), table, ["commit_version"])
         else:
             replace_partitions(feed, table, ["commit_version"])
-    return spark.read.parquet(table).select(
+    return read_table(spark, table, schema).select(
         *keys, *tracked, "change_type", F.col("commit_version").cast("bigint").alias("commit_version"), "commit_timestamp"
     )
 

@@ -92,13 +92,18 @@ def ensure_table(
     comment: str | None = None,
     properties: dict[str, str] | None = None,
     partition_by: list[str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
-    """Create a missing Parquet table (and its database) empty, with schema and metadata."""
+    """Create a missing Parquet table (and its database) empty, with schema and metadata.
+
+    ``options`` are those of its reads and writes.
+    """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    text = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{parts} LOCATION '{path}'"
+    given = f" OPTIONS ({', '.join(f"'{k}' = '{v}'" for k, v in options.items())})" if options else ""
+    text = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{given}{parts} LOCATION '{path}'"
     if comment:
         text += " COMMENT '" + comment.replace("'", "\\'") + "'"
     if properties:
