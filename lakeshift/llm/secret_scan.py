@@ -36,22 +36,32 @@ _BASE64_MORE = re.compile(r"[A-Za-z0-9+/_\s-]*", re.ASCII)
 _URL_SAFE = str.maketrans("-_", "+/")
 _READABLE = re.compile(rb"[\t\n\r\x20-\x7E]{%d}" % _SHORTEST)
 _PACKED = re.compile(rb"\x1F\x8B\x08|\x78[\x01\x5E\x9C\xDA]|BZh[1-9](?:1AY&SY|\x17rE8P\x90)")
-_PERCENT = re.compile(r"%([0-9A-Fa-f]{2})")
-_UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+# An escape escaped again and again, such as %25252541, takes two steps, whatever its length.
+_PERCENT = re.compile(r"%(?:25(?=25))*+([0-9A-Fa-f]{2})")
+_UNICODE = re.compile(r"\\(?:(?:u005[Cc]|x5[Cc])(?=u005[Cc]|x5[Cc]))*+(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 
 
 @dataclass
 class Layer:
-    """A text, where its parts stand in the document, and what follows it if it is a piece of a stream.
+    """A text, where its parts stand in the layer around it, and what follows it if it is a piece of a stream.
 
     Secrets and encodings are plain ASCII, so decoded bytes are read as Latin-1: each
     byte is one character, and neither other bytes nor a cut can spoil a layer.
     """
 
     text: str
-    place: Callable[[int, int], tuple[int, int]]
+    within: Callable[[int, int], tuple[int, int]]
     depth: int
     more: Callable[[], Iterator[str]] | None = None
+    around: Layer | None = None
+
+    def place(self, start: int, end: int) -> tuple[int, int]:
+        """Where a part of the text stands in the document."""
+        layer: Layer | None = self
+        while layer is not None:
+            start, end = layer.within(start, end)
+            layer = layer.around
+        return start, end
 
 
 def _matches(text: str, raw: bytes) -> Iterator[tuple[str, int, int]]:
@@ -70,12 +80,11 @@ def _unescaped(layer: Layer, pattern: re.Pattern[str]) -> Layer:
     sizes = [m.end() - m.start() for m in pattern.finditer(layer.text)]
     at = [end - gone for end, gone in zip(ends, accumulate(size - 1 for size in sizes))]  # where text goes on after each
 
-    def place(a: int, b: int) -> tuple[int, int]:
+    def within(a: int, b: int) -> tuple[int, int]:
         i, j = bisect_right(at, a), bisect_right(at, b)
-        start = a + (ends[i - 1] - at[i - 1] if i else 0)
-        return layer.place(start, b + (ends[j - 1] - at[j - 1] if j else 0))
+        return a + (ends[i - 1] - at[i - 1] if i else 0), b + (ends[j - 1] - at[j - 1] if j else 0)
 
-    return Layer(pattern.sub(lambda m: chr(int(m[m.lastindex], 16)), layer.text), place, layer.depth + 1)
+    return Layer(pattern.sub(lambda m: chr(int(m[m.lastindex], 16)), layer.text), within, layer.depth + 1, around=layer)
 
 
 def _bytes_of(run: str) -> bytes:
@@ -98,8 +107,8 @@ def _from_base64(layer: Layer, m: re.Match) -> Iterator[Layer]:
         if not (_READABLE.search(data) or _PACKED.search(data)):
             continue
 
-        def place(a: int, b: int, skip: int = skip) -> tuple[int, int]:
-            return layer.place(source(skip + a * 4 // 3), source(min(len(run), skip - (-b * 4 // 3)) - 1) + 1)
+        def within(a: int, b: int, skip: int = skip) -> tuple[int, int]:
+            return source(skip + a * 4 // 3), source(min(len(run), skip - (-b * 4 // 3)) - 1) + 1
 
         def more(skip: int = skip) -> Iterator[str]:
             left = (len(run) - skip) % 4
@@ -116,7 +125,7 @@ def _from_base64(layer: Layer, m: re.Match) -> Iterator[Layer]:
             yield _bytes_of(rest)[known:].decode("latin-1")
 
         is_open = layer.more is not None and m.end() == len(layer.text)
-        yield Layer(data.decode("latin-1"), place, layer.depth + 1, more if is_open else None)
+        yield Layer(data.decode("latin-1"), within, layer.depth + 1, more if is_open else None, layer)
 
 
 def _unpacked(parts: Iterator[bytes], size: int, end: list[int]) -> Iterator[str]:
