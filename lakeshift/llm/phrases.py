@@ -159,9 +159,8 @@ def frequent_phrases(texts: DataFrame, folder: str, at_least: int, longest: int,
         tables.append(count_keys(found.where(parts).select("key"), 1, found.count()))
 
 
-def _spelled(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
-    """Language and words of each frequent phrase of two words or more, and the keys on both sides of each cut."""
-    wanted = frequent.where("words > 1")
+def _spelled(texts: DataFrame, wanted: DataFrame, longest: int) -> DataFrame:
+    """Language and words of each wanted phrase that the texts have, and the keys on both sides of each cut."""
     table = texts.sparkSession.sparkContext.broadcast(count_keys(wanted.select("key"), 1, wanted.count()))
     names = ["key", "lang", "lang_key", "phrase", "firsts", "rests"]
 
@@ -184,7 +183,7 @@ def _spelled(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
                      *(pa.ListArray.from_arrays(offsets, pa.array(p.ravel().view(np.int64))) for p in (firsts, rests))], names)
 
     return (texts.mapInArrow(spell, "key long, lang string, lang_key long, phrase string, firsts array<long>, rests array<long>")
-            .dropDuplicates(["key"]))
+            .join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 
 
 def collocations(docs: DataFrame, at_least: int = 100, longest: int = 5, top: int = 2000, sample: float = 0.125) -> DataFrame:
@@ -203,9 +202,13 @@ def collocations(docs: DataFrame, at_least: int = 100, longest: int = 5, top: in
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     folder = run_dir(docs.sparkSession, "phrases")
     frequent = frequent_phrases(texts, folder, at_least, longest, sample)
-    _spelled(texts, frequent, longest).write.parquet(f"{folder}/spelled")
+    # A few texts hold most of the phrases, so only the others are looked for in all texts.
+    wanted = frequent.where("words > 1")
+    _spelled(texts.sample(sample / 4, seed=2), wanted, longest).write.parquet(f"{folder}/spelled/1")
+    rest = wanted.join(docs.sparkSession.read.parquet(f"{folder}/spelled/1"), "key", "left_anti")
+    _spelled(texts, rest, longest).write.parquet(f"{folder}/spelled/2")
     counts = frequent.where("words > 0").select("key", "n")
-    phrases = docs.sparkSession.read.parquet(f"{folder}/spelled").join(counts.withColumnRenamed("n", "a"), "key")
+    phrases = docs.sparkSession.read.parquet(f"{folder}/spelled/1", f"{folder}/spelled/2").join(counts.withColumnRenamed("n", "a"), "key")
     cuts = (phrases.select("key", "a", "lang_key", F.posexplode(F.arrays_zip("firsts", "rests")).alias("cut", "parts"), F.size("firsts").alias("joints"))
             .select("key", "a", "lang_key", "cut", "joints", F.col("parts.firsts").alias("first"), F.col("parts.rests").alias("rest"))
             .join(counts.toDF("first", "l"), "first").join(counts.toDF("rest", "r"), "rest")
