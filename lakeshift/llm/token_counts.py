@@ -7,7 +7,7 @@ import heapq
 import os
 import re
 import string
-from collections.abc import Callable
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +23,10 @@ _SPACE = "▁"
 
 def piece_ranks(model_file: str) -> dict[str, float]:
     """Merge order of a sentencepiece BPE model's pieces: the lowest rank merges first."""
-    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    return _ranks(sentencepiece.SentencePieceProcessor(model_file=model_file))
+
+
+def _ranks(model: sentencepiece.SentencePieceProcessor) -> dict[str, float]:
     ranks = {model.id_to_piece(i): -model.get_score(i) for i in range(model.get_piece_size())
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
     if model.normalize(" a  ﬁ ") != f"{_SPACE * 2}a{_SPACE * 2}ﬁ{_SPACE}":
@@ -39,12 +42,11 @@ class MergeCounter(dict):
     """Tokens by chunk of text; a chunk is merged once and then looked up.
 
     At ``max_entries`` the cache becomes the older generation and a new one starts, which
-    takes over what is still in use, so a worker's memory stays bounded.  ``encode``, the
-    model's own encoder, is faster but puts a space in front, so it takes chunks that have one.
+    takes over what is still in use, so a worker's memory stays bounded.
     """
 
-    def __init__(self, ranks: dict[str, float], max_entries: int = 600_000, encode: Callable[[str], list] | None = None):
-        self.ranks, self.max_entries, self.encode, self.older = ranks, max_entries, encode, {}
+    def __init__(self, ranks: dict[str, float], max_entries: int = 600_000):
+        self.ranks, self.max_entries, self.older = ranks, max_entries, {}
 
     def __missing__(self, chunk: str) -> int:
         if len(self) >= self.max_entries:
@@ -52,10 +54,7 @@ class MergeCounter(dict):
             self.clear()
         count = self.older.get(chunk)
         if count is None:
-            if self.encode is not None and chunk[0] == " " and len(chunk) > 1:
-                count = len(self.encode(chunk[1:]))
-            else:
-                count = self.merged(chunk.replace(" ", _SPACE))
+            count = self.merged(chunk.replace(" ", _SPACE))
         self[chunk] = count
         return count
 
@@ -89,6 +88,12 @@ class MergeCounter(dict):
         return count
 
 
+@lru_cache(maxsize=1)
+def _counter(model: bytes) -> MergeCounter:
+    """One counter a Python worker, so that later tasks find the chunks that earlier ones have merged."""
+    return MergeCounter(_ranks(sentencepiece.SentencePieceProcessor(model_proto=model)))
+
+
 def chunk_pattern(ranks: dict[str, float]) -> re.Pattern[str]:
     """Cut texts only where no piece of the vocabulary reaches across."""
     line = "" if any("\n" in piece for piece in ranks) else "\n"
@@ -112,15 +117,11 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     """
     ranks = piece_ranks(model_file)
     model = sentencepiece.SentencePieceProcessor(model_file=model_file).serialized_model_proto()
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, model))  # one vocabulary, a few MB at most
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # one vocabulary, a few MB at most
     chunks = chunk_pattern(ranks)
-    counters: list[MergeCounter] = []
 
     def count(part: pa.RecordBatch) -> list[pa.Array]:
-        if not counters:
-            known, proto = shared.value
-            counters.append(MergeCounter(known, encode=sentencepiece.SentencePieceProcessor(model_proto=proto).encode))
-        tokens = counters[0]
+        tokens = _counter(shared.value)
         texts = pc.fill_null(part.column("text"), "")
         gc.disable()  # merging makes many short lists and no cycles
         try:
