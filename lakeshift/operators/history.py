@@ -112,15 +112,6 @@ def rows_as_of(history: DataFrame, instant: Column, start: str = START_AT, end:
     return history.where((F.col(start) <= instant) & (F.col(end).isNull() | (F.col(end) > instant)))
 
 
-def is_older_than_history(history: DataFrame, as_of: Column, start: str, end: str) -> bool:
-    """True when ``as_of`` lies before the latest start or end already in the history.
-
-    Compared inside Spark, so session and client time zones play no part.
-    """
-    return bool(history.agg(F.coalesce(F.max(F.greatest(F.col(start), F.col(end))) > as_of, F.lit(False)))
-                .collect()[0][0])
-
-
 def scd2_from_snapshot(
     history: DataFrame,
     snapshot: DataFrame,
@@ -206,8 +197,3 @@ def scd2_from_change_feed(
     )
     closed = history.where(F.col(end).isNotNull()).select(*keys, *columns, start, end, COMMIT_VERSION)
     return closed.unionByName(folded)
-
-
-def latest_version(history: DataFrame) -> int | None:
-    """The highest ``commit_version`` already applied to a history."""
-    return history.agg(F.max(COMMIT_VERSION)).collect()[0][0]

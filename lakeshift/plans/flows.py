@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,6 @@ from lakeshift.session import run_dir
 from lakeshift.sources.files import read_csv_untyped
 from lakeshift.sources.tables import write_csv_table, write_table
 
-#: Columns kept from an employee CSV.
-EMPLOYEE_COLUMNS = ("EmpID", "FirstName", "LastName", "Title", "Division")
-
 
 def circuits_silver_rows(bronze: DataFrame, as_of: Column) -> DataFrame:
     """The circuit cleanup applied row by row: renamed, without url and lap length."""
@@ -42,8 +40,8 @@ def untyped_read(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_untyped(spark, path, header=True)
 
 
-def employee_load(spark: SparkSession, csv_path: str, table: str, location: str) -> DataFrame:
-    """Keep five text columns of an employee CSV and save them as a new CSV-backed table."""
-    df = read_csv_untyped(spark, csv_path).select(*EMPLOYEE_COLUMNS)
+def employee_load(spark: SparkSession, csv_path: str, columns: Sequence[str], table: str, location: str) -> DataFrame:
+    """Keep the named text columns of an employee CSV and save them as a new CSV-backed table."""
+    df = read_csv_untyped(spark, csv_path).select(*columns)
     write_csv_table(df, table, location, mode="error")
     return spark.read.table(table)

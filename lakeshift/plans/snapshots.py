@@ -16,6 +16,7 @@ snapshot dates, which are few; pairwise jobs run as one plan.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,7 @@ from pyspark.sql.types import StructType
 
 from lakeshift.functions.columns import miles_to_km, row_fingerprint, utc_midnight
 from lakeshift.operators.compare import tracked_columns
-from lakeshift.operators.history import (
-    apply_changes,
-    is_older_than_history,
-    latest_version,
-    scd2_from_change_feed,
-    scd2_from_snapshot,
-)
+from lakeshift.operators.history import apply_changes, scd2_from_change_feed, scd2_from_snapshot
 from lakeshift.operators.merge import change_feed, changed_rows, missing_rows, scd1_sync
 from lakeshift.plans import sqltext
 from lakeshift.session import run_dir
@@ -94,28 +89,39 @@ def sync_snapshots(spark: SparkSession, dim: DataFrame, keys: Sequence[str], tar
 # --------------------------------------------------------------- change feed
 
 
-def build_change_feed(spark: SparkSession, dim: DataFrame, keys: Sequence[str], table: str,
-                      dates: Sequence[str] = DROPS) -> DataFrame:
-    """Append one version per snapshot to a change table partitioned by version.
+def change_schema(dim: DataFrame, keys: Sequence[str]) -> StructType:
+    """Columns of the change table of a dimension."""
+    empty = dim.drop("file_date").limit(0)
+    tracked = tracked_columns(dim.columns, keys, ["file_date"])
+    return change_feed(empty, empty, keys, tracked, 0, F.lit(None).cast("timestamp")).schema
+
+
+def write_version(spark: SparkSession, dim: DataFrame, keys: Sequence[str], table: str, version: int,
+                  dates: Sequence[str] = DROPS) -> None:
+    """Store what changed from one snapshot to the next as a version of a change table.
 
     Version 0 inserts the first snapshot; version v compares snapshot v+1
     with snapshot v.  Rewriting a version replaces it, so a rerun is safe.
     """
     tracked = tracked_columns(dim.columns, keys, ["file_date"])
-    empty = spark.createDataFrame([], snapshot(dim, dates[0]).schema)
-    schema = change_feed(empty, empty, keys, tracked, 0, utc_midnight(dates[0])).schema
-    for v, d in enumerate(dates):
-        before = snapshot(dim, dates[v - 1]) if v else empty
-        feed = change_feed(before, snapshot(dim, d), keys, tracked, v, utc_midnight(d))
-        if table_exists(spark, table) and not spark.read.parquet(table).where(F.col("commit_version") == v).isEmpty():
-            # A rerun: the version's old changes go even if it has none now.
-            others = spark.read.parquet(table).where(F.col("commit_version") != v)
-            replace_table(others.unionByName(feed), table, ["commit_version"])
-        else:
-            replace_partitions(feed, table, ["commit_version"])
+    before = snapshot(dim, dates[version - 1]) if version else spark.createDataFrame([], snapshot(dim, dates[0]).schema)
+    feed = change_feed(before, snapshot(dim, dates[version]), keys, tracked, version, utc_midnight(dates[version]))
+    if table_exists(spark, table) and not spark.read.parquet(table).where(F.col("commit_version") == version).isEmpty():
+        # A rerun: the version's old changes go even if it has none now.
+        others = spark.read.parquet(table).where(F.col("commit_version") != version)
+        replace_table(others.unionByName(feed), table, ["commit_version"])
+    else:
+        replace_partitions(feed, table, ["commit_version"])
+
+
+def build_change_feed(spark: SparkSession, dim: DataFrame, keys: Sequence[str], table: str,
+                      dates: Sequence[str] = DROPS) -> DataFrame:
+    """Store one version per snapshot in a change table partitioned by version."""
+    for v in range(len(dates)):
+        write_version(spark, dim, keys, table, v, dates)
+    schema = change_schema(dim, keys)
     return read_table(spark, table, schema).select(
-        *keys, *tracked, "change_type", F.col("commit_version").cast("bigint").alias("commit_version"), "commit_timestamp"
-    )
+        *(F.col("commit_version").cast("bigint").alias(c) if c == "commit_version" else c for c in schema.names))
 
 
 def history_from_feed(spark: SparkSession, feed: DataFrame, keys: Sequence[str], table: str,
@@ -124,8 +130,10 @@ def history_from_feed(spark: SparkSession, feed: DataFrame, keys: Sequence[str],
     schema = StructType([*feed.select(*keys, *columns).schema.fields]).add("insertion_timestamp", "timestamp").add(
         "end_timestamp", "timestamp").add("commit_version", "long")
     history = StoredHistory(table, schema, "end_timestamp")
-    after = latest_version(history.rows(spark))
-    history.save(spark, scd2_from_change_feed(history.open_rows(spark), feed, keys, columns, after))
+    after = history.applied_through(spark)
+    newest = (feed if after is None else feed.where(F.col("commit_version") > after)).agg(F.max("commit_version")).first()[0]
+    if newest is not None:
+        history.save(spark, scd2_from_change_feed(history.open_rows(spark), feed, keys, columns, after), newest)
     return history.rows(spark)
 
 
@@ -135,9 +143,10 @@ def history_from_feed(spark: SparkSession, feed: DataFrame, keys: Sequence[str],
 def apply_snapshot(spark: SparkSession, history: StoredHistory, snap: DataFrame, keys: Sequence[str],
                    tracked: Sequence[str], file_date: str) -> None:
     """Apply one full snapshot to a stored type 2 history at its drop date, 00:00 UTC."""
-    if is_older_than_history(history.rows(spark), utc_midnight(file_date), "start_at", "end_at"):
-        raise ValueError(f"snapshot {file_date} is older than the newest boundary of {history.path}")
-    history.save(spark, scd2_from_snapshot(history.open_rows(spark), snap, keys, tracked, utc_midnight(file_date)))
+    day, applied = dt.date.fromisoformat(file_date).toordinal(), history.applied_through(spark)
+    if applied is not None and applied > day:
+        raise ValueError(f"snapshot {file_date} is older than the last one applied to {history.path}")
+    history.save(spark, scd2_from_snapshot(history.open_rows(spark), snap, keys, tracked, utc_midnight(file_date)), day)
 
 
 def history_from_snapshots(spark: SparkSession, dim: DataFrame, keys: Sequence[str], table: str,
