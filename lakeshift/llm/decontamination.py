@@ -143,19 +143,27 @@ def _item_parts(items: DataFrame, max_words: int) -> list[Broadcast]:
     return [context.broadcast([(r.item_id or "", r.text) for r in part.collect()]) for part in parts]
 
 
-def _hits(words: list[bytes], parts: list[Broadcast], window: int) -> tuple[list[tuple[int, int]], set[str]]:
-    spans, found = [], set()
+def _hits(texts: list[list[bytes]], parts: list[Broadcast], window: int) -> list[tuple[list[tuple[int, int]], set[str]]]:
+    """Merged spans and items found in each text; all texts meet one part before the next is built."""
+    spans: list[list[tuple[int, int]]] = [[] for _ in texts]
+    found: list[set[str]] = [set() for _ in texts]
     for part in parts:
-        more, names = _automaton(part, window).matches(words)
-        spans += more
-        found |= names
+        automaton = _automaton(part, window)
+        for i, words in enumerate(texts):
+            more, names = automaton.matches(words)
+            spans[i] += more
+            found[i] |= names
+    return [(_merged(s), names) for s, names in zip(spans, found)]
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
         if merged and start <= merged[-1][1]:
             merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
         else:
             merged.append((start, end))
-    return merged, found
+    return merged
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, part_words: int = 200_000) -> DataFrame:
@@ -164,20 +172,19 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, part_
     Words are compared in lower case and without punctuation.  An item of fewer words
     than ``window`` counts as one run; an item or text without words matches nothing,
     and so does null.  ``items`` has ``item_id`` and ``text``; repeated items count once.
-    Benchmarks beyond ``part_words`` words are matched part by part.
+    Benchmarks beyond ``part_words`` words are matched part by part, each batch of texts
+    against one part after the other.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` and ``items`` (ids, as sorted text).
     """
     parts = _item_parts(items, part_words)
 
     def scan(batch: pa.RecordBatch) -> list[pa.Array]:
-        n_words, n_hit, names = [], [], []
-        for text in batch.column("text").to_pylist():
-            words = normalised(text).split()
-            spans, found = _hits(words, parts, window)
-            n_words.append(len(words))
-            n_hit.append(sum(b - a for a, b in spans))
-            names.append(sorted(found))
+        texts = [normalised(text).split() for text in batch.column("text").to_pylist()]
+        hits = _hits(texts, parts, window)
+        n_words = [len(words) for words in texts]
+        n_hit = [sum(b - a for a, b in spans) for spans, _ in hits]
+        names = [sorted(found) for _, found in hits]
         return [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(names, pa.list_(pa.string()))]
 
     return map_texts(docs, "n_words long, n_hit long, items array<string>", scan)
@@ -196,13 +203,12 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 1
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, keep = batch.column("text").to_pylist(), []
-            for i, text in enumerate(texts):
-                plain = normalised(text)
-                words = plain.split()
-                spans, _ = _hits(words, parts, window)
-                keep.append(sum(b - a for a, b in spans) <= max_coverage * len(words))
+            words = [normalised(text).split() for text in texts]
+            for i, (spans, _) in enumerate(_hits(words, parts, window)):
+                text = texts[i]
+                keep.append(sum(b - a for a, b in spans) <= max_coverage * len(words[i]))
                 if spans and keep[-1]:
-                    at = [m.span() for m in _WORD.finditer(plain)]
+                    at = [m.span() for m in _WORD.finditer(normalised(text))]
                     raw, rest, done = text.encode(), [], 0
                     for a, b in spans:
                         rest.append(raw[done : at[a][0]])

@@ -15,6 +15,11 @@ from lakeshift.llm.textarrays import Texts, map_texts, slices
 UNKNOWN = "und"
 _BITS = 16
 _SEGMENT = 64
+#: Share of trigrams that any text may have from outside the known languages.
+_STRANGE = 0.1
+#: Least mean gain of a trigram over an even draw, in nats.  With a model of four western
+#: languages, letters at random lie near -1.5, and Finnish, Polish and Hungarian near -0.8.
+_LEAST_GAIN = -1.1
 _LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], dtype=np.uint32)
 _LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 
@@ -37,13 +42,13 @@ class LanguageModel:
     languages: list[str]
     log_probability: np.ndarray
 
-    def mixtures(self, column: pa.Array, rounds: int = 12, most: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    def mixtures(self, column: pa.Array, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
         """Share of each language in each text, and whether the text has a letter.
 
         A text is a row of segments of 64 bytes, each in one language.  Expectation
-        maximisation estimates the shares; of the likeliest one, two ... ``most``
-        languages, the set with the best likelihood less half the logarithm of the
-        number of segments for each further language is taken.
+        maximisation estimates the shares.  Languages join the set, the likeliest first,
+        while they raise the likelihood by more than half the logarithm of the number of
+        segments each.
         """
         texts, k = Texts(column), len(self.languages)
         lettered = has_letter(column)
@@ -52,8 +57,9 @@ class LanguageModel:
         text = np.repeat(np.arange(len(texts)), n)
         starts = texts.bounds[text] + _SEGMENT * (np.arange(len(text)) - first[text])
         slots = _trigrams(texts)
-        scores = np.stack([np.add.reduceat(table[slots], starts) for table in self.log_probability], axis=1)
+        scores = np.stack([np.add.reduceat(table[slots], starts) for table in self.log_probability], axis=1).astype(np.float64)
         top = scores.max(axis=1)
+        scores = np.maximum(scores, top[:, None] - 600)  # within reach of a 64-bit exponential
         likelihood = np.exp(scores - top[:, None])
 
         def estimate(allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,18 +77,23 @@ class LanguageModel:
         if k > 1:
             shares, _ = estimate(np.ones((len(texts), k), dtype=bool))
             place = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-            for size in range(2, min(most, k) + 1):
+            growing = np.ones(len(texts), dtype=bool)
+            for size in range(2, k + 1):
                 shares, fit = estimate(place < size)
                 fit -= 0.5 * (size - 1) * np.log(n + 1)
-                better = fit > value
-                best[better], value[better] = shares[better], fit[better]
+                growing &= fit > value
+                if not growing.any():
+                    break
+                best[growing], value[growing] = shares[growing], fit[growing]
         return best, lettered
 
     def explains(self, column: pa.Array, shares: np.ndarray) -> np.ndarray:
-        """Whether the mixture of each text makes its words at least as likely as trigrams drawn evenly.
+        """Whether the mixture of each text explains its words better than it would letters at random.
 
         Only trigrams of three letters count, so numbers, marks and keys beside a sentence
-        don't speak against it; a text without any has nothing against it.
+        don't speak against it; a text without any has nothing against it.  Nor do letters of
+        a script that no known language uses; a language without labels in a known script
+        stays for the trigrams that it shares with others.
         """
         texts = Texts(column)
         letter = _LETTER[np.concatenate((texts.bytes, np.zeros(2, np.uint8)))]
@@ -91,20 +102,26 @@ class LanguageModel:
         likelihood = np.zeros(len(at), np.float32)
         for table, share in zip(self.log_probability, shares.T.astype(np.float32)):
             likelihood += np.exp(table)[slots] * share[text]
-        gain = np.log(likelihood + np.float32(1e-30)) + _BITS * np.log(2)
-        return np.bincount(text, gain, len(texts)) >= 0
+        seen = np.any([table > table.min() for table in self.log_probability], axis=0)[slots]
+        gain = np.log((1 - _STRANGE) * likelihood * (1 << _BITS) * seen + _STRANGE)
+        foreign = np.concatenate((texts.bytes, np.zeros(2, np.uint8))) >= 0x80
+        gain[foreign[at] & foreign[at + 1] & foreign[at + 2] & ~seen] = 0
+        return np.bincount(text, gain - _LEAST_GAIN, len(texts)) >= 0
 
 
-def learn_languages(docs: DataFrame, languages: str = "lang", sample: int = 4000, smoothing: float = 0.5) -> LanguageModel:
-    """Count byte trigrams by language over about ``sample`` labelled texts.
+def learn_languages(docs: DataFrame, languages: str = "lang", sample: int = 1000, smoothing: float = 0.5) -> LanguageModel:
+    """Count byte trigrams over about ``sample`` labelled texts of each language.
 
-    The texts are picked by a hash of their id, evenly over the table; rows without a
-    text or language are left out.  Only the counts reach the driver: 65,536 a language.
+    The texts are picked by a hash of their id, evenly over the table, and all of a language
+    that has fewer; rows without a text or language are left out.  Only the number of texts
+    and the trigram counts of each language reach the driver: 65,536 a language.
     """
     labelled = docs.select("doc_id", "text", F.col(languages).alias("language")).where(
         "text is not null and language is not null")
-    total = max(1, docs.where(F.col(languages).isNotNull()).count())
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * sample // total + 1)
+    found = labelled.groupBy("language").count().collect()
+    rates = [F.lit(v) for r in found for v in (r["language"], 1_000_000 * sample // r["count"] + 1)]
+    rate = F.create_map(*rates)[F.col("language")] if rates else F.lit(0)
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < rate)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -154,8 +171,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Drop the texts in which no language can be found; keeps the columns of ``docs``.
 
-    These are texts without a letter, and texts whose words no mixture of the known
-    languages explains better than chance.  A model that knows no language can't judge
+    These are texts without a letter, and texts whose words look to every mixture of the
+    known languages like letters at random.  A model that knows no language can't judge
     words, so then every text with a letter stays.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
