@@ -683,11 +683,13 @@ def _read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_json(spark, path, schema, multiline=table == "pit_stops", recursive=table in ("pit_stops", "qualifying"))
 
 
-def audit_drop(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str, layout: str = DATED_LAYOUT) -> None:
+def audit_drop(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str, layout: str = DATED_LAYOUT,
+               report: LoadReport | None = None) -> None:
     """Add a drop's row counts per clean table to the stored load audit; call it after the drop's clean load.
 
     Counts the rows delivered, those refused for a NULL key, the distinct others, the rows
-    the load wrote and the rows stored after it.  Auditing a drop again replaces its counts.
+    the load wrote and the rows stored after it.  A table that failed by the load's
+    ``report`` wrote none.  Auditing a drop again replaces its counts.
     """
     zero, parts = F.lit(0).cast("long"), []
     for table, feed in FEEDS.items():
@@ -698,10 +700,13 @@ def audit_drop(spark: SparkSession, raw_root: str, wh: Warehouse, file_date: str
             refused = refused | F.col(k).isNull()
         rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).withColumn("refused", refused)
         distinct = F.count_if(~F.col("refused"))
+        written = F.count_distinct(*keys) if keys else distinct
+        if report and table in report.errors:
+            written = zero
         parts.append(rows.agg(
             F.lit(table).alias("table_name"), F.coalesce(F.sum("copies"), zero).alias("delivered"),
             F.coalesce(F.sum(F.when(F.col("refused"), F.col("copies"))), zero).alias("null_key"),
-            distinct.alias("distinct_rows"), (F.count_distinct(*keys) if keys else distinct).alias("written"),
+            distinct.alias("distinct_rows"), written.alias("written"),
             zero.alias("stored")))
         parts.append(wh.read_clean(spark, table).agg(
             F.lit(table).alias("table_name"), *(zero.alias(c) for c in AUDIT_COUNTS[:-1]), F.count("*").alias("stored")))

@@ -80,6 +80,16 @@ def test_an_empty_first_drop_leaves_typed_tables_and_an_audit(spark, workdir):
     assert counts["2021-03-28", "races"] == (2, 0, 2, 2, 2)
 
 
+def test_a_refused_feed_writes_nothing(spark, workdir):
+    raw, wh = f"{workdir}/raw", racing.Warehouse(f"{workdir}/wh")
+    stop = {"race_id": 10, "driver_id": 7, "stop": 1, "lap": 20}
+    _drop(raw, "2021-03-21", [_result(1, 10, 7, 1, 25)], [{**stop, "milliseconds": 23000}, {**stop, "milliseconds": 24000}], [(10, 7, 1)])
+    report = racing.load_drop(spark, raw, wh, "2021-03-21", utc_midnight("2021-03-21"), layers=("clean",), raise_errors=False)
+    racing.audit_drop(spark, raw, wh, "2021-03-21", report=report)
+    counts = {r.table_name: tuple(r)[2:] for r in racing.load_audit(spark, wh).collect()}
+    assert counts["pit_stops"] == (2, 0, 2, 0, 0) and counts["lap_times"] == (1, 0, 1, 1, 1)
+
+
 def test_the_greatest_of_rows_with_one_qualifying_id_stays(spark):
     rows = [(1, 5, 7, 2, 44, None, "1:20.000", None, None), (1, 5, 7, 2, 44, 3, "1:19.000", None, None),
             (1, 5, 7, 2, 44, 3, "1:19.000", None, None), (2, None, 7, 2, 44, 3, "", None, None)]
