@@ -27,3 +27,17 @@ def test_summary_aggregates_before_joining(spark, sf):
                                      current_rows(retail.batch_history(spark, sf, "order_items")),
                                      retail.F.current_timestamp()))
     assert text.count("HashAggregate") >= 2
+
+
+def test_a_feed_history_deals_its_rows_out_once(spark, workdir):
+    rows = spark.createDataFrame([], retail.ORDER_ITEMS.raw_schema)
+    rows.write.parquet(f"{workdir}/rows")
+    text = plan(retail.feed_history(spark.read.parquet(f"{workdir}/rows"), retail.ORDER_ITEMS))
+    assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_repeats_are_not_sought_by_the_tasks_that_read(spark, workdir):
+    spark.createDataFrame([], retail.ORDERS.raw_schema).write.parquet(f"{workdir}/rows")
+    text = plan(retail.clean(spark.read.parquet(f"{workdir}/rows"), retail.ORDERS))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in text[text.index("Exchange hashpartitioning"):]
