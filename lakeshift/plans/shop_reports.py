@@ -21,11 +21,13 @@ def bought_together(spark: SparkSession, sf_dir: str, companions: int = 5) -> Da
 
     Shared orders are divided by the orders with either product, so one found in every
     basket is no companion of all.  Each pair is counted once, then given to both sides.
+    Pairs are dealt out before they are counted: few repeat within a task, which would hold them all.
     """
-    held = _current(spark, sf_dir, ORDER_ITEMS).select("order_id", "product_id").distinct()
+    held = _current(spark, sf_dir, ORDER_ITEMS).select("order_id", "product_id").repartition("order_id").distinct()
     orders = held.groupBy("product_id").agg(F.count("*").alias("n"))
     pairs = held.join(held.select("order_id", F.col("product_id").alias("companion_id")), "order_id").where(
-        "product_id < companion_id").groupBy("product_id", "companion_id").agg(F.count("*").alias("orders_together"))
+        "product_id < companion_id").select("product_id", "companion_id").repartition("product_id", "companion_id").groupBy(
+        "product_id", "companion_id").agg(F.count("*").alias("orders_together"))
     either = (pairs.join(orders, "product_id")
               .join(orders.select(F.col("product_id").alias("companion_id"), F.col("n").alias("m")), "companion_id"))
     similarity = (F.col("orders_together") / (F.col("n") + F.col("m") - F.col("orders_together"))).alias("similarity")
@@ -62,16 +64,20 @@ def line_outcomes(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
     A line is refused by a rule, replaced by a later row of its item, without a known order
     or customer, or summarised.  ``orders`` and ``customers`` hold the current rows.
     """
-    lines = items.groupBy(*ORDER_ITEMS.columns, *SEQUENCE).agg(F.count("*").alias("copies"))
+    def lines(delivered: DataFrame) -> DataFrame:
+        return delivered.groupBy(*ORDER_ITEMS.columns, *SEQUENCE).agg(F.count("*").alias("copies"))
+
     valid = F.coalesce(F.expr(" AND ".join(f"({rule})" for rule in ORDER_ITEMS.rules.values())), F.lit(False))
-    refused = lines.where(~valid).withColumn("outcome", F.lit("refused"))
+    refused = lines(items.where(~valid)).withColumn("outcome", F.lit("refused"))
     version = F.struct(*SEQUENCE, *ORDER_ITEMS.tracked)
-    last = items.where(valid).groupBy("item_id").agg(F.max(version).alias("last"))
+    # Dealt out by item once, for the copies and for each item's last row.
+    versions = lines(items.where(valid).repartition("item_id")).withColumn(
+        "last", F.max(version).over(Window.partitionBy("item_id")))
     buyer = orders.join(customers.select("customer_id", F.lit(True).alias("known")), "customer_id", "left").select(
         "order_id", F.coalesce("known", F.lit(False)).alias("known"))
     outcome = (F.when(~version.eqNullSafe(F.col("last")), "replaced").when(F.col("known").isNull(), "no_order")
                .when(~F.col("known"), "no_customer").otherwise("summarised"))
-    judged = lines.where(valid).join(last, "item_id").join(buyer, "order_id", "left").withColumn("outcome", outcome)
+    judged = versions.join(buyer, "order_id", "left").withColumn("outcome", outcome)
     return judged.select(*refused.columns).unionByName(refused)
 
 
@@ -79,10 +85,13 @@ def sales_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Account for every delivered order line by month of arrival: what reached the sales summary, and what didn't and why.
 
     Lines that were refused or have no order or customer are stored with their outcome, for repair.
+    All lines are judged once and stored, and both results are read from there.
     """
-    judged = line_outcomes(read_feed(spark, sf_dir, ORDER_ITEMS), _current(spark, sf_dir, ORDERS), _current(spark, sf_dir, CUSTOMERS))
-    judged.where(F.col("outcome").isin("refused", "no_order", "no_customer")).write.partitionBy("outcome").parquet(
-        run_dir(spark, "lost_lines") + "/lines")
+    root = run_dir(spark, "lost_lines")
+    line_outcomes(read_feed(spark, sf_dir, ORDER_ITEMS), _current(spark, sf_dir, ORDERS), _current(spark, sf_dir, CUSTOMERS)
+                  ).write.partitionBy("outcome").parquet(f"{root}/judged")
+    judged = spark.read.parquet(f"{root}/judged")
+    judged.where(F.col("outcome").isin("refused", "no_order", "no_customer")).write.partitionBy("outcome").parquet(f"{root}/lines")
     month = F.trunc(timestamp_date_text("file_time").cast("date"), "month").alias("month")
     sides = F.inline(F.array(F.struct("outcome", F.lit(1).cast("long").alias("n")),
                              F.struct(F.lit("repeat").alias("outcome"), (F.col("copies") - 1).alias("n"))))
