@@ -45,21 +45,45 @@ class WordEncoder:
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self.code)
         self.max_words, self.known, self.older = max_words, {}, {}
-        whole, *parts = self._encoded(["Some words,\n's 1  ", "Some", "words", ",", "'s", "1", ""])
+        whole, *parts = self._encoded(["Some words,\n's 1 C#  ", "Some", "words", ",", "'s", "1", "C", "#", ""])
         self.by_word = whole == b"".join(parts)
+        #: Whether a token closes a word, by its id; None if the vocabulary doesn't tell.
+        self.closes = None
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = self.tokenizer.get_vocab()
+            self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _encoded(self, texts: list[str]) -> Iterator[bytes]:
         for i in range(0, len(texts), 10_000):
             for found in self.tokenizer.encode_batch_fast(texts[i : i + 10_000], add_special_tokens=False):
                 yield array(self.code, found.ids).tobytes()
 
+    def _new(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; words of letters alone share long texts, which are cut after each token that closes a word."""
+        out: list[bytes | None] = [None] * len(words)
+        letters = [i for i, w in enumerate(words) if w.isalpha()] if self.closes is not None else []
+        for first in range(0, len(letters), 1_000):
+            some = letters[first : first + 1_000]
+            text = " ".join([words[i] for i in some])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+            ends = ((np.flatnonzero(self.closes[ids]) + 1) * self.dtype.itemsize).tolist()
+            if len(ends) == len(some):  # otherwise a word has several parts, and each is encoded by itself
+                data = ids.tobytes()
+                for i, a, b in zip(some, [0, *ends], ends):
+                    out[i] = data[a:b]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(rest, self._encoded([words[i] for i in rest])):
+            out[i] = ids
+        return out
+
     def _words(self, words: list[str]) -> list[bytes]:
         found = list(map(self.known.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
         for i in missing:
             found[i] = self.older.get(words[i])
         new = [i for i in missing if found[i] is None]
-        for i, ids in zip(new, self._encoded([words[i] for i in new])):
+        for i, ids in zip(new, self._new([words[i] for i in new])):
             found[i] = ids
         if len(self.known) >= self.max_words:
             self.known, self.older = {}, self.known
@@ -73,10 +97,10 @@ class WordEncoder:
             each = list(self._encoded(texts.to_pylist()))
             return np.frombuffer(b"".join(each), self.dtype), np.array([len(e) for e in each], np.int64) // self.dtype.itemsize
         # A mark after a letter begins a token of its own, so "word", "word," and "word." share an entry.
-        apart = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"(\pL)([.,;:!?])", r"\1 \2")
+        apart = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"(\pL)([.,;:!?#*$%&])", r"\1 \2")
         lists = pc.split_pattern(apart, " ")
         words = lists.flatten().dictionary_encode()
-        found = self._words(words.dictionary.to_pylist())
+        found = self._words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         size = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
         ids, at = np.frombuffer(b"".join(found), self.dtype), np.cumsum(size) - size
         word = words.indices.to_numpy()

@@ -1,12 +1,14 @@
 import os
 import zlib
 from array import array
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lakeshift.llm.token_files import TokenFile, document_token_ids, find_token, read_token_files, write_token_files
+from lakeshift.llm.token_files import TokenFile, WordEncoder, document_token_ids, find_token, read_token_files, write_token_files
 from lakeshift.llm.wavelet import WaveletMatrix
 
 
@@ -56,6 +58,26 @@ def test_files_hold_what_the_library_encodes(spark, docs, by_id, tokenizer_file,
     assert file.tokens[int(file.starts[1]) - 1] == 1
 
 
+def test_new_words_share_texts(tokenizer_file):
+    """Words of letters go to a tokenizer that marks their ends in a few long texts, and get the same ids."""
+    words = [f"{a}{b}ßé{c}" for a in "aBcÑ" for b in "xyzλ" for c in "mnoΣ"] + ["e\u0301a", "C#", "don't", "x1y", "<|endoftext|>"]
+    encoder, whole = WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8")), Tokenizer.from_file(tokenizer_file)
+
+    class Counted:
+        texts = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    ids, sizes = encoder.encode(pa.array([" ".join(words), *words]))
+    expected = [whole.encode(t, add_special_tokens=False).ids for t in [" ".join(words), *words]]
+    assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
+    if encoder.by_word:
+        assert encoder.tokenizer.texts < 10
+
+
 def test_no_texts(spark, nothing, tokenizer_file, workdir):
     write_token_files(nothing, tokenizer_file, 1, f"{workdir}/store")
     assert read_token_files(spark, f"{workdir}/store").collect() == []
