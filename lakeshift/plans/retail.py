@@ -31,6 +31,8 @@ from lakeshift.session import run_dir
 from lakeshift.sources.tables import write_table
 
 SEQUENCE = ["file_time", "file_name"]
+#: Rows that one task holds to compare them, more or less.
+TASK_ROWS = 500_000
 _ARRIVAL = [StructField("file_name", StringType(), True), StructField("file_time", TimestampType(), True)]
 
 
@@ -110,6 +112,11 @@ def month_starts(first: str = "2024-01-01", last: str = "2025-04-01") -> list[st
 # ----------------------------------------------------------------- cleaning
 
 
+def tasks_for(df: DataFrame) -> int:
+    """Tasks to deal rows out to, by their number; dealt by packed size, a task can get millions."""
+    return 1 + df.count() // TASK_ROWS
+
+
 def filled(df: DataFrame, feed: Feed, *others: str) -> DataFrame:
     """The feed's columns with defaults filled, its arrival columns and ``others``."""
     out = df.select(*feed.columns, *SEQUENCE, *others)
@@ -126,7 +133,7 @@ def clean(df: DataFrame, feed: Feed) -> DataFrame:
     Rows are dealt out first: repeats are rare, and a reading task would hold nearly all its
     rows to find them.
     """
-    return filled(df.select(*feed.columns, *SEQUENCE).repartition(feed.key, "file_name").dropDuplicates(), feed)
+    return filled(df.select(*feed.columns, *SEQUENCE).repartition(tasks_for(df), feed.key, "file_name").dropDuplicates(), feed)
 
 
 def clean_by_key(df: DataFrame, feed: Feed, part: str, parts: int, tasks: int) -> DataFrame:

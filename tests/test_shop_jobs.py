@@ -45,3 +45,13 @@ def test_results_history_and_touched_seasons(spark, data_dir, folder):
 def test_race_results_history(spark, data_dir, folder):
     sf_dir = f"{data_dir}/{folder}"
     assert_same(racing.race_results_history(spark, sf_dir), sf_dir, racing.RACE_RESULTS_HISTORY_SQL)
+
+
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    """Rows that pack well don't end up in one task that has to hold millions."""
+    monkeypatch.setattr(R, "TASK_ROWS", 10)
+    rows = spark.range(95).selectExpr(
+        "concat('p', id % 90) AS product_id", "'name' AS product_name", "'all' AS category", "1 AS price",
+        "concat('f', id % 90) AS file_name", "timestamp '2024-01-01' AS file_time")
+    cleaned = R.clean(rows, R.PRODUCTS)
+    assert (cleaned.rdd.getNumPartitions(), cleaned.count()) == (10, 90)
