@@ -2,6 +2,7 @@
 
 import json
 import os
+import threading
 
 from lakeshift.functions.columns import utc_midnight
 from lakeshift.plans import racing
@@ -111,3 +112,12 @@ def test_championship_after_each_round(spark):
         (2020, 2, "Ann", "FR", 25, 1, 1, 0), (2020, 2, "Bob", "IT", 25, 0, 2, 0),
         (2020, 2, "Cy", None, None, 0, 3, None), (None, None, "Cy", None, 12, 0, 1, 0)], key=repr)
     assert spark.table("progress_test").count() == 6
+
+
+def test_clean_tables_of_a_drop_load_side_by_side(spark, monkeypatch):
+    all_started = threading.Barrier(5, timeout=60)
+    monkeypatch.setattr(racing, "read_json", lambda *_, **__: spark.createDataFrame([], racing.RESULTS_SCHEMA))
+    for load in ("ingest_dimension", "upsert"):
+        monkeypatch.setattr(racing, load, lambda *_, **__: all_started.wait())
+    racing.load_clean(spark, "unused", racing.Warehouse("unused"), "2021-03-21", utc_midnight("2021-03-21"), timing=())
+    assert not all_started.broken
