@@ -33,6 +33,8 @@ from lakeshift.sources.tables import write_table
 SEQUENCE = ["file_time", "file_name"]
 #: Rows that one task holds to compare them, more or less.
 TASK_ROWS = 500_000
+#: Rows that one task sorts by key, more or less.
+SORTED_ROWS = 250_000
 _ARRIVAL = [StructField("file_name", StringType(), True), StructField("file_time", TimestampType(), True)]
 
 
@@ -112,9 +114,9 @@ def month_starts(first: str = "2024-01-01", last: str = "2025-04-01") -> list[st
 # ----------------------------------------------------------------- cleaning
 
 
-def tasks_for(df: DataFrame) -> int:
+def tasks_for(df: DataFrame, rows: int = TASK_ROWS) -> int:
     """Tasks to deal rows out to, by their number; dealt by packed size, a task can get millions."""
-    return 1 + df.count() // TASK_ROWS
+    return 1 + df.count() // rows
 
 
 def filled(df: DataFrame, feed: Feed, *others: str) -> DataFrame:
@@ -156,14 +158,18 @@ def rule_failures(cleaned: DataFrame, feed: Feed) -> DataFrame:
     return failure_counts(cleaned, feed.rules, feed.name)
 
 
-def history(valid: DataFrame, feed: Feed, touched: DataFrame | None = None) -> DataFrame:
+def history(valid: DataFrame, feed: Feed, touched: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Type 2 history of a valid feed, sequenced by arrival; repeats need no removal before.
 
     Rows are dealt out by key once, which serves both the choice within a file and the
     windows.  A key has at most one point for each file, so no window grows with the rows.
-    With ``touched``, only its keys count; the join deals them out.
+    With ``touched``, only its keys count; the join deals them out.  Otherwise ``tasks`` can say
+    to how many tasks they go.
     """
-    dealt = valid.repartition(feed.key) if touched is None else valid.join(touched, feed.key, "left_semi")
+    if touched is not None:
+        dealt = valid.join(touched, feed.key, "left_semi")
+    else:
+        dealt = valid.repartition(tasks, feed.key) if tasks else valid.repartition(feed.key)
     return apply_changes(dealt, [feed.key], SEQUENCE, feed.tracked, F.col("file_time"))
 
 
@@ -175,14 +181,14 @@ def latest(raw: DataFrame, feed: Feed, before: Column | None = None) -> DataFram
     Equals the open versions of ``feed_history``; repeats need no removal here.
     """
     arrived = raw if before is None else raw.where(F.col("file_time") <= before)
-    return valid_rows(filled(arrived, feed), feed).repartition(feed.key).groupBy(feed.key).agg(
+    return valid_rows(filled(arrived, feed), feed).repartition(tasks_for(raw, SORTED_ROWS), feed.key).groupBy(feed.key).agg(
         F.max(F.struct(*SEQUENCE, *feed.tracked)).alias("row"), F.min("file_time").alias("first_at")).select(
         feed.key, *(F.col(f"row.{c}") for c in feed.tracked), "first_at")
 
 
 def feed_history(raw: DataFrame, feed: Feed) -> DataFrame:
     """Fill, check and fold a whole feed in one batch."""
-    return history(valid_rows(filled(raw, feed), feed), feed)
+    return history(valid_rows(filled(raw, feed), feed), feed, tasks=tasks_for(raw, SORTED_ROWS))
 
 
 # ---------------------------------------------------------------- summaries

@@ -55,3 +55,12 @@ def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
         "concat('f', id % 90) AS file_name", "timestamp '2024-01-01' AS file_time")
     cleaned = R.clean(rows, R.PRODUCTS)
     assert (cleaned.rdd.getNumPartitions(), cleaned.count()) == (10, 90)
+
+
+def test_sorted_rows_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(R, "SORTED_ROWS", 10)
+    rows = spark.range(95).selectExpr(
+        "concat('c', id) AS customer_id", "DATE '2024-01-01' AS signup_date", "'mobile' AS device_type", "'Oslo' AS location",
+        "'first.csv' AS file_name", "TIMESTAMP '2024-01-01' AS file_time")
+    assert R.feed_history(rows, R.CUSTOMERS).rdd.getNumPartitions() == 10
+    assert R.latest(rows, R.CUSTOMERS).rdd.getNumPartitions() == 10
