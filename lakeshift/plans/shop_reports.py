@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions.columns import DATE_SENTINEL, timestamp_date_text
 from lakeshift.plans.retail import (
-    CUSTOMERS, CUSTOMERS_HISTORY_SQL, ORDER_ITEMS, ORDER_ITEMS_HISTORY_SQL, ORDERS, ORDERS_HISTORY_SQL, SEQUENCE, Feed, latest,
-    read_feed)
+    CUSTOMERS, CUSTOMERS_HISTORY_SQL, ORDER_ITEMS, ORDER_ITEMS_HISTORY_SQL, ORDERS, ORDERS_HISTORY_SQL, SEQUENCE, TASK_ROWS, Feed,
+    latest, read_feed, tasks_for)
 from lakeshift.session import run_dir
 
 
@@ -21,19 +21,26 @@ def bought_together(spark: SparkSession, sf_dir: str, companions: int = 5) -> Da
 
     Shared orders are divided by the orders with either product, so one found in every
     basket is no companion of all.  Each pair is counted once, then given to both sides.
-    Pairs are dealt out before they are counted: few repeat within a task, which would hold them all.
+    The products of each order are stored first, each with the number of its orders.  They tell
+    how many pairs there are, and so to how many tasks those go.
     """
-    held = _current(spark, sf_dir, ORDER_ITEMS).select("order_id", "product_id").repartition("order_id").distinct()
-    orders = held.groupBy("product_id").agg(F.count("*").alias("n"))
-    pairs = held.join(held.select("order_id", F.col("product_id").alias("companion_id")), "order_id").where(
-        "product_id < companion_id").select("product_id", "companion_id").repartition("product_id", "companion_id").groupBy(
-        "product_id", "companion_id").agg(F.count("*").alias("orders_together"))
-    either = (pairs.join(orders, "product_id")
-              .join(orders.select(F.col("product_id").alias("companion_id"), F.col("n").alias("m")), "companion_id"))
+    path = run_dir(spark, "bought_together") + "/held"
+    _current(spark, sf_dir, ORDER_ITEMS).select("order_id", "product_id").distinct().write.parquet(path)
+    stored = spark.read.parquet(path)
+    # Hashing the counts spares a sort of the rows, of which one product can have a tenth.
+    counts = stored.groupBy("product_id").agg(F.count("*").alias("n")).hint("shuffle_hash")
+    held = stored.join(counts, "product_id").repartition(tasks_for(stored), "order_id")
+    size = F.col("count")
+    n_pairs = stored.groupBy("order_id").count().agg(F.sum(size * (size - 1) / 2)).first()[0]
+    tasks = 1 + int(n_pairs or 0) // TASK_ROWS
+    pairs = held.join(held.withColumnsRenamed({"product_id": "companion_id", "n": "m"}), "order_id").where(
+        "product_id < companion_id").select("product_id", "companion_id", "n", "m").repartition(
+        tasks, "product_id", "companion_id").groupBy("product_id", "companion_id").agg(
+        F.count("*").alias("orders_together"), F.max("n").alias("n"), F.max("m").alias("m"))
     similarity = (F.col("orders_together") / (F.col("n") + F.col("m") - F.col("orders_together"))).alias("similarity")
     a, b = F.col("product_id"), F.col("companion_id")
-    both = either.select(F.inline(F.array(F.struct(a.alias("product_id"), b.alias("companion_id")),
-                                          F.struct(b.alias("product_id"), a.alias("companion_id")))), "orders_together", similarity)
+    both = pairs.select(F.inline(F.array(F.struct(a.alias("product_id"), b.alias("companion_id")),
+                                         F.struct(b.alias("product_id"), a.alias("companion_id")))), "orders_together", similarity)
     best = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "companion_id")
     return both.withColumn("place", F.row_number().over(best)).where(F.col("place") <= companions).select(
         "product_id", "place", "companion_id", "orders_together", "similarity")

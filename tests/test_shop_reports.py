@@ -1,5 +1,7 @@
 """Shop reports against their SQL, and the laws that tie them to the sales summary."""
 
+import re
+
 import pytest
 
 from lakeshift.plans import retail, shop_reports
@@ -22,3 +24,15 @@ def test_every_line_is_accounted_for(spark, data_dir):
     summary = retail.customer_sales_summary(spark, sf_dir).selectExpr("sum(total_items_ordered)", "sum(total_amount_spent)").first()
     reached = [r for r in found if r.outcome == "summarised"]
     assert (sum(r.units for r in reached), sum(r.amount for r in reached)) == tuple(summary)
+
+
+def test_pairs_are_dealt_out_by_their_number(spark, workdir, monkeypatch):
+    monkeypatch.setattr(shop_reports, "TASK_ROWS", 20)
+    lines = spark.range(120).selectExpr(
+        "concat('i', id) AS item_id", "concat('o', id div 4) AS order_id", "concat('p', id % 4) AS product_id", "1 AS quantity",
+        "5 AS price_per_unit", "'first.csv' AS file_name", "TIMESTAMP '2024-01-01' AS file_time")
+    lines.write.parquet(f"{workdir}/shop_order_items.parquet")
+    found = shop_reports.bought_together(spark, workdir)
+    # 30 orders of 6 pairs each.
+    assert re.search(r"hashpartitioning\(product_id#\d+, companion_id#\d+, 10\)", found._jdf.queryExecution().toString())
+    assert {(r.orders_together, r.similarity) for r in found.collect()} == {(30, 1.0)} and found.count() == 12
